@@ -75,8 +75,8 @@ def annotate_readings(df: DataFrame, aliases: dict[str, str] | None = None) -> D
     return df.withColumn("_reason", reason)
 
 
-def project_clean(annotated: DataFrame) -> DataFrame:
-    """The cleaned-reading columns of annotated rows (no filtering)."""
+def project_clean(annotated: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned-reading columns of annotated rows (no filtering), plus the ``carry`` columns."""
     rt = F.col("_reading_time")
     return annotated.select(
         rt.alias("reading_time"),
@@ -89,17 +89,20 @@ def project_clean(annotated: DataFrame) -> DataFrame:
         F.col("vehicle_type").cast("int").alias("vehicle_type"),
         F.col("speed").cast("double").alias("speed"),
         F.col("volume").cast("bigint").alias("volume"),
+        *[F.col(c) for c in carry],
     )
 
 
-def clean_readings(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+def clean_readings(
+    df: DataFrame, aliases: dict[str, str] | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Readings that pass every rule: valid time, both gantries, same road and direction
     after remapping renumbered gantries, a vehicle type and a speed that is not missing.
 
-    Repeated rows stay repeated.
+    Repeated rows stay repeated. ``carry`` names input columns to keep alongside.
     """
     annotated = annotate_readings(df, aliases)
-    return project_clean(annotated.filter(F.col("_reason").isNull()))
+    return project_clean(annotated.filter(F.col("_reason").isNull()), carry)
 
 
 def rejected_readings(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
