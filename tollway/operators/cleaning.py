@@ -51,17 +51,35 @@ def missing_speed(speed: Column | str = "speed") -> Column:
     return s.isNull() | F.isnan(s) | (s == 0)
 
 
-def annotate_readings(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+def compute_once(df: DataFrame) -> DataFrame:
+    """Keep later filters on ``df``'s computed columns from being pushed below them.
+
+    Catalyst pushes a filter through a projection by inlining the projected
+    expressions, so a filter on a parsed column would parse every row twice.
+    Passing each row through a one-element ``inline`` keeps the filter above.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def annotate_readings(
+    df: DataFrame, aliases: dict[str, str] | None = None, keep: tuple[str, ...] | None = None
+) -> DataFrame:
     """Add ``_reading_time``, ``_start``, ``_end`` (remapped gantries) and ``_reason``.
 
-    ``_reason`` is null for a row that passes every rule.
+    ``_reason`` is null for a row that passes every rule. ``keep`` names the
+    input columns to carry along (all of them by default).
+
+    The annotations are computed once per row (see ``compute_once``), so the
+    time parser does not run again in a later filter on ``_reason``.
     """
-    df = df.withColumns(
-        {
-            "_reading_time": parse_reading_time("time"),
-            "_start": remap_station("start_station", aliases),
-            "_end": remap_station("end_station", aliases),
-        }
+    keep = tuple(df.columns) if keep is None else tuple(keep)
+    start = remap_station("start_station", aliases)
+    end = remap_station("end_station", aliases)
+    computed = df.select(
+        *keep,
+        parse_reading_time("time").alias("_reading_time"),
+        start.alias("_start"),
+        end.alias("_end"),
     )
     start, end = F.col("_start"), F.col("_end")
     reason = (
@@ -72,7 +90,7 @@ def annotate_readings(df: DataFrame, aliases: dict[str, str] | None = None) -> D
         .when(F.col("vehicle_type").isNull(), F.lit("null_vehicle_type"))
         .when(missing_speed("speed"), F.lit("missing_speed"))
     )
-    return df.withColumn("_reason", reason)
+    return compute_once(computed.withColumn("_reason", reason))
 
 
 def project_clean(annotated: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -101,7 +119,8 @@ def clean_readings(
 
     Repeated rows stay repeated. ``carry`` names input columns to keep alongside.
     """
-    annotated = annotate_readings(df, aliases)
+    keep = tuple(dict.fromkeys(("vehicle_type", "speed", "volume") + tuple(carry)))
+    annotated = annotate_readings(df, aliases, keep=keep)
     return project_clean(annotated.filter(F.col("_reason").isNull()), carry)
 
 
@@ -115,9 +134,8 @@ def rejected_readings(df: DataFrame, aliases: dict[str, str] | None = None) -> D
 
 def with_valid_time(df: DataFrame) -> DataFrame:
     """Rows whose time text is valid, with ``reading_time``; nothing else is checked."""
-    return df.withColumn("reading_time", parse_reading_time("time")).filter(
-        F.col("reading_time").isNotNull()
-    )
+    parsed = compute_once(df.withColumn("reading_time", parse_reading_time("time")))
+    return parsed.filter(F.col("reading_time").isNotNull())
 
 
 # ---------------------------------------------------------------------------

@@ -16,8 +16,9 @@ from tollway.operators.cleaning import (
     _remap_sql,
     _time_sql,
     annotate_readings,
-    missing_speed,
+    compute_once,
     project_clean,
+    with_valid_time,
 )
 
 READING_COLUMNS = ("time", "start_station", "end_station", "vehicle_type", "speed", "volume", "month")
@@ -40,7 +41,7 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
     ``(speed, volume)`` pairs are found by a first aggregation, so exact repeats
     collapse before the per-interval count.
     """
-    annotated = annotate_readings(readings)
+    annotated = annotate_readings(readings, keep=("vehicle_type", "speed", "volume"))
     kept = annotated.filter(F.col("_reason").isNull() | (F.col("_reason") == "missing_speed"))
     rows = project_clean(kept)
     keys = ["reading_time", "segment", "vehicle_type"]
@@ -62,7 +63,7 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 
 def late_readings(readings: DataFrame, year: int = 2020) -> DataFrame:
     """Readings filed under a month other than their own time's month (or outside ``year``)."""
-    t = readings.withColumn("_t", parse_reading_time("time")).filter(F.col("_t").isNotNull())
+    t = compute_once(readings.withColumn("_t", parse_reading_time("time"))).filter(F.col("_t").isNotNull())
     t = t.withColumn("time_year", F.year("_t")).withColumn("time_month", F.month("_t"))
     return (
         t.filter((F.col("time_month") != F.col("month")) | (F.col("time_year") != year))
@@ -207,7 +208,7 @@ def slot_completeness(readings: DataFrame) -> DataFrame:
     Uses rows with a valid time and a same-road, same-direction pair after
     remapping; speeds and vehicle types are not checked.
     """
-    annotated = annotate_readings(readings)
+    annotated = annotate_readings(readings, keep=("vehicle_type", "speed"))
     ok = annotated.filter(
         F.col("_reason").isNull() | F.col("_reason").isin("null_vehicle_type", "missing_speed")
     )
@@ -223,9 +224,7 @@ def slot_completeness(readings: DataFrame) -> DataFrame:
 
 def valid_time_rows(readings: DataFrame) -> DataFrame:
     """Rows with a valid time, with ``reading_time``, ``folder_month`` and the time's year and month."""
-    t = readings.withColumn("reading_time", parse_reading_time("time")).filter(
-        F.col("reading_time").isNotNull()
-    )
+    t = with_valid_time(readings)
     return t.select(
         "reading_time",
         "start_station",
