@@ -121,7 +121,7 @@ def _rounded_select(rel_name: str, schema) -> str:
         if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
             cols.append(f"CASE WHEN isnan({q}) THEN 'NaN' ELSE CAST(round({q}, 6) AS VARCHAR) END AS {q}")
         elif "[]" in t:
-            cols.append(f"CAST(list_transform({q}, x -> round(x, 6)) AS VARCHAR) AS {q}")
+            cols.append(f"CAST(list_transform({q}, lambda x: round(x, 6)) AS VARCHAR) AS {q}")
         else:
             cols.append(f"CAST({q} AS VARCHAR) AS {q}")
     return f"SELECT {', '.join(cols)} FROM {rel_name}"
