@@ -103,3 +103,26 @@ def export_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed Spark output."""
+    return _committed(spark, path)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes and modification times).
+
+    Lets a job reuse an output it stored earlier for exactly the same inputs.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        for f in sorted(spark.read.parquet(p).inputFiles()):
+            hp = jvm.org.apache.hadoop.fs.Path(f)
+            st = hp.getFileSystem(conf).getFileStatus(hp)
+            entries.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.md5("\n".join(entries).encode()).hexdigest()[:16]
