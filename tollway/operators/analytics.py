@@ -260,3 +260,8 @@ SELECT segment,
        count(*) FILTER (WHERE day_type = 2) AS hours_2, avg(speed) FILTER (WHERE day_type = 2) AS speed_2
 FROM ({YEARLY_FEATURES_SQL}) f WHERE vehicle_type = 31 GROUP BY segment
 """
+
+CONGESTION_ALERTS_SQL = f"""
+SELECT segment, date, hour, volume, speed
+FROM ({HOURLY_ROLLUP_SQL}) h WHERE vehicle_type = 31 AND speed < 50
+"""

@@ -16,6 +16,7 @@ from tollway.sources.listings import archive_date
 
 READING_FIELDS = ("time", "start_station", "end_station", "vehicle_type", "speed", "volume")
 
+# Typed readings of accepted lines; ``ingested_readings`` also carries the archive path as ``_path``.
 INGESTED_COLUMNS = (
     "archive_date",
     "member",
@@ -75,6 +76,7 @@ def ingested_readings(records: DataFrame) -> DataFrame:
         *READING_FIELDS,
         F.year(day).alias("year"),
         F.month(day).alias("month"),
+        F.col("path").alias("_path"),
     )
 
 

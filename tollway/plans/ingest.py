@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollway.operators import ingest as ops
-from tollway.operators.lookup import join_lookup
 from tollway.sources.archives import archive_records
 from tollway.sources.listings import (
     archive_date,
@@ -61,12 +60,41 @@ class IngestRun:
     readings: DataFrame
 
 
+def archive_id(path: F.Column | str = "path") -> F.Column:
+    """Partition key of one archive: its day and a short digest of its path."""
+    col = F.col(path) if isinstance(path, str) else path
+    day = F.coalesce(F.date_format(archive_date(col), "yyyyMMdd"), F.lit("unknown"))
+    return F.concat(day, F.lit("-"), F.substring(F.md5(col), 1, 8))
+
+
+def ingest_batch(spark: SparkSession, archives: DataFrame, out_dir: str, run_id: str) -> DataFrame:
+    """Expand ``archives`` and replace their partitions of ``out_dir/readings``; quarantine the rest.
+
+    Returns the stored records of this batch (archive, member and line records).
+    """
+    records = checkpoint_stage(archive_records(archives), f"{out_dir}/records/run={run_id}")
+    readings = ops.ingested_readings(records).withColumn("archive_id", archive_id(F.col("_path")))
+    write_partitions(readings.drop("_path"), f"{out_dir}/readings", ["year", "month", "archive_id"])
+    for name, frame in (
+        ("unreadable_archives", ops.unreadable_archives(records)),
+        ("skipped_members", ops.skipped_members(records)),
+        ("rejected_lines", ops.rejected_lines(records)),
+    ):
+        write_partitions(frame.withColumn("archive_id", archive_id("path")), f"{out_dir}/quarantine/{name}", ["archive_id"])
+    return records
+
+
+def stored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ingested readings stored below ``out_dir``, columns in their documented order."""
+    return spark.read.parquet(f"{out_dir}/readings").select(*ops.INGESTED_COLUMNS)
+
+
 def run_ingest(spark: SparkSession, archives: DataFrame, out_dir: str) -> IngestRun:
     """Expand archives into readings stored at ``out_dir/readings``.
 
-    The readings are partitioned by year, month and archive date; each run
-    replaces the partitions of the archives it ingests, so re-ingesting an
-    archive replaces its earlier rows. Unreadable archives, skipped members and
+    The readings are partitioned by year, month and archive; each run replaces
+    the partitions of the archives it ingests, so re-ingesting an archive
+    replaces its earlier rows. Unreadable archives, skipped members and
     rejected lines go to ``out_dir/quarantine``. ``out_dir/progress`` records
     every ingested archive (path, modification time, length); a rerun skips
     those and ingests only new or re-landed archives.
@@ -78,19 +106,9 @@ def run_ingest(spark: SparkSession, archives: DataFrame, out_dir: str) -> Ingest
         done = spark.read.parquet(progress_path).select(*PROGRESS_KEYS)
         pending = archives.join(done, list(PROGRESS_KEYS), "left_anti")
     run_id = new_run_dir(spark, "ingest").rsplit("/", 1)[-1]
-    records = checkpoint_stage(archive_records(pending), f"{out_dir}/records/run={run_id}")
-    readings = ops.ingested_readings(records)
-    write_partitions(readings, f"{out_dir}/readings", ["year", "month", "archive_date"])
-    day = F.coalesce(F.date_format(archive_date("path"), "yyyyMMdd"), F.lit("unknown"))
-    for name, frame in (
-        ("unreadable_archives", ops.unreadable_archives(records)),
-        ("skipped_members", ops.skipped_members(records)),
-        ("rejected_lines", ops.rejected_lines(records)),
-    ):
-        write_partitions(frame.withColumn("archive_day", day), f"{out_dir}/quarantine/{name}", ["archive_day"])
+    records = ingest_batch(spark, pending, out_dir, run_id)
     pending.select(*PROGRESS_KEYS).write.mode("append").parquet(progress_path)
-    stored = spark.read.schema(readings.schema).parquet(f"{out_dir}/readings").select(*ops.INGESTED_COLUMNS)
-    return IngestRun(out_dir, records, stored)
+    return IngestRun(out_dir, records, stored_readings(spark, out_dir))
 
 
 def ingest_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
