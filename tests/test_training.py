@@ -54,6 +54,7 @@ def test_folds_balanced(spark, medium_dir):
 
 
 def test_training_golden_classes(spark):
+    # Made-up speeds at and around the class bounds, with a NaN.
     rows = [(49.9,), (50.0,), (80.0,), (80.5,), (float("nan"),)]
     df = spark.createDataFrame(rows, "speed double")
     from tollway.functions import speed_class

@@ -27,7 +27,7 @@ def parse_reading_time(time: Column | str) -> Column:
     clock = F.split(F.substring_index(text, " ", -1), ":")
 
     def part(i: int) -> Column:
-        return F.try_element_at(clock, F.lit(i)).cast("int")
+        return F.try_element_at(clock, F.lit(i)).try_cast("int")
 
     hours, minutes, seconds = part(1), part(2), F.coalesce(part(3), F.lit(0))
     valid = (

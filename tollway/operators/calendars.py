@@ -76,7 +76,7 @@ def calendar_days(
             resolve_day_type("listed_day_type", weekday_of("date"))
         ).alias("_types"),
     )
-    joined = days.join(F.broadcast(per_date), "date", "left")
+    joined = join_lookup(days, per_date, "date", how="left")
     weekend_rule = resolve_day_type(F.lit(None), weekday_of("date"))
     return joined.select(
         "date",
@@ -126,7 +126,6 @@ SELECT {_date_sql('date_start')} AS date, day_type AS listed_day_type
 FROM day_types WHERE {_date_sql('date_start')} IS NOT NULL
 """
 
-_WEEKEND_SQL = "CASE WHEN dayofweek(date) IN (0, 6) THEN 1 ELSE 0 END"
 
 DATE_DAY_TYPES_SQL = f"""
 SELECT d.date, CAST(dayofweek(d.date) AS INTEGER) AS weekday, l.date IS NOT NULL AS listed,

@@ -124,6 +124,29 @@ def clean_readings(
     return project_clean(annotated.filter(F.col("_reason").isNull()), carry)
 
 
+def remap_stations(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Replace renumbered gantry IDs by their current ID in both station columns."""
+    return df.withColumns(
+        {
+            "start_station": remap_station("start_station", aliases),
+            "end_station": remap_station("end_station", aliases),
+        }
+    )
+
+
+def keep_valid_segments(df: DataFrame) -> DataFrame:
+    """Keep readings whose two (remapped) gantries share road and direction; drops null stations."""
+    s, e = F.col("start_station"), F.col("end_station")
+    return df.filter(
+        s.isNotNull() & e.isNotNull() & (road_of(s) == road_of(e)) & (direction_letter(s) == direction_letter(e))
+    )
+
+
+def drop_missing_speed(df: DataFrame) -> DataFrame:
+    """Drop readings whose speed is null, NaN or 0 (no vehicle passed); negative speeds stay."""
+    return df.filter(~missing_speed("speed"))
+
+
 def rejected_readings(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Readings that cleaning drops, unchanged, with ``reason``: the first rule they fail."""
     annotated = annotate_readings(df, aliases)

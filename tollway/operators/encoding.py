@@ -53,6 +53,7 @@ def ordered_index(
     ranked = ranged.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(column).asc()))
     )
+    # ``offsets`` has one row per range partition, a bound fixed by ``n``.
     return ranked.join(F.broadcast(offsets), "_part").select(
         F.col(column), (F.col("_offset") + F.col("_rank") - 1).cast("int").alias(index)
     )
@@ -65,7 +66,7 @@ def segment_dictionary(df: DataFrame, column: str = "segment") -> DataFrame:
 
 
 def encode_segments(
-    df: DataFrame, dictionary: DataFrame, column: str = "segment", max_broadcast_rows: int = 2_000_000
+    df: DataFrame, dictionary: DataFrame, column: str = "segment", max_broadcast_rows: int = 500_000
 ) -> DataFrame:
     """Add ``segment_code`` from a stored dictionary; segments missing from it get -1."""
     coded = join_lookup(

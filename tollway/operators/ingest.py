@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollway.operators.lookup import join_lookup
 from tollway.sources.listings import archive_date
 
 READING_FIELDS = ("time", "start_station", "end_station", "vehicle_type", "speed", "volume")
@@ -187,7 +188,7 @@ def reconcile_days(ingested: DataFrame, readings: DataFrame, readable_days: Data
     def side(df: DataFrame, rows: str, volume: str) -> DataFrame:
         clean = clean_readings(df.select(*READING_FIELDS))
         return (
-            clean.join(F.broadcast(days), "date", "left_semi")
+            join_lookup(clean, days, "date", how="left_semi")
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias(rows), F.coalesce(F.sum("volume"), F.lit(0)).alias(volume))
         )

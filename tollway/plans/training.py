@@ -20,6 +20,8 @@ from tollway.plans.yearly import yearly_features_frame
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training rows as a lazy DataFrame."""
     t = Tables(spark, tables_dir)
+    require_columns(t.readings, ["time", "start_station", "end_station", "vehicle_type", "speed", "volume"], "readings")
+    require_columns(t.day_types, ["date_start", "day_type"], "day_types")
     require_columns(t.climbs, ["segment", "climb"], "climbs")
     return ops.training_table(yearly_features_frame(spark, tables_dir), t.climbs)
 

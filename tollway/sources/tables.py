@@ -155,3 +155,22 @@ class Tables:
     @property
     def listing_pages(self) -> DataFrame:
         return self.read("listing_pages")
+
+
+RAW_CSV = T.StructType([f for f in READINGS.fields if f.name != "month"])
+
+
+def read_raw_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Scan a folder tree of headerless six-column reading CSVs, naming the columns by position.
+
+    Every file below ``path`` whose name matches ``pattern`` is read; empty
+    fields are null.
+    """
+    return (
+        spark.read.schema(RAW_CSV)
+        .option("header", False)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
