@@ -22,7 +22,9 @@ def test_raw_csv_round_trip(spark, small_dir, tmp_path):
     (root / "notes.txt").write_text("not a reading\n")
     back = read_raw_csv(spark, str(root))
     assert back.columns == ["time", "start_station", "end_station", "vehicle_type", "speed", "volume"]
-    assert back.exceptAll(readings).count() == 0 and readings.exceptAll(back).count() == 0
+    # In raw CSV an empty field is a null, so empty texts come back as nulls.
+    want = readings.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("time", "start_station", "end_station")})
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
 def test_conform_names_missing_columns(spark, small_dir):
