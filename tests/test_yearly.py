@@ -127,3 +127,23 @@ def test_calendar_days(spark, tables_dir):
 
 def test_calendar_conflicts(spark, tables_dir):
     assert_matches_sql(yearly.calendar_conflicts(spark, tables_dir), tables_dir, CALENDAR_CONFLICTS_SQL)
+
+
+def test_yearly_job_replaces_earlier_output(spark, small_dir, tmp_out):
+    from tollway.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    first = yearly.run_yearly_job(spark, t.readings, t.day_types, tmp_out).features.count()
+    second = yearly.run_yearly_job(spark, t.readings, t.day_types, tmp_out).features.count()
+    assert first == second
+    assert spark.read.option("header", True).csv(f"{tmp_out}/features_csv").count() == first
+
+
+def test_feature_preview_is_first_rows_in_order(spark, small_dir):
+    preview = yearly.feature_preview(spark, small_dir).collect()
+    full = sorted(
+        (tuple(r) for r in yearly.yearly_features_frame(spark, small_dir).collect()),
+        key=lambda r: (r[0], r[10], r[1], r[4]),
+    )
+    assert len(preview) == 5
+    assert [(r[0], r[10], r[1], r[4]) for r in preview] == [(r[0], r[10], r[1], r[4]) for r in full[:5]]

@@ -162,7 +162,7 @@ def with_valid_time(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same rules, used by the tests as an oracle.
+# The same rules as DuckDB SQL, which the tests compare the Spark results with.
 # ---------------------------------------------------------------------------
 
 _TIME_PATTERN_SQL = r"'^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$'"

@@ -111,9 +111,11 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes and modification times).
+    """A digest of the tables at ``paths``: total bytes, file count and modification time of each.
 
-    Lets a job reuse an output it stored earlier for exactly the same inputs.
+    Lets a job reuse an output it stored earlier for the same inputs. It costs
+    one status and one content-summary call per table, however many files the
+    table holds.
     """
     import hashlib
 
@@ -121,8 +123,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for p in paths:
-        for f in sorted(spark.read.parquet(p).inputFiles()):
-            hp = jvm.org.apache.hadoop.fs.Path(f)
-            st = hp.getFileSystem(conf).getFileStatus(hp)
-            entries.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        status = fs.getFileStatus(hp)
+        summary = fs.getContentSummary(hp)
+        entries.append(
+            f"{fs.makeQualified(hp).toString()}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}"
+        )
     return hashlib.md5("\n".join(entries).encode()).hexdigest()[:16]
