@@ -82,7 +82,7 @@ def _rounded_select(rel_name: str, schema) -> str:
         q = f'"{name}"'
         t = str(typ).upper()
         if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
-            cols.append(f"CASE WHEN isnan({q}) THEN 'NaN' ELSE CAST(round({q}, 6) AS VARCHAR) END AS {q}")
+            cols.append(f"CAST(round({q}, 6) AS VARCHAR) AS {q}")
         elif "[]" in t:
             cols.append(f"CAST(list_transform({q}, lambda x: round(x, 6)) AS VARCHAR) AS {q}")
         else:

@@ -186,6 +186,11 @@ def _time_sql(column: str) -> str:
     )
 
 
+def nan_sql(column: str) -> str:
+    """DuckDB test for NaN through the value's text, which DuckDB evaluates the same in every clause."""
+    return f"coalesce(lower(CAST({column} AS VARCHAR)) = 'nan', false)"
+
+
 def _remap_sql(column: str) -> str:
     return (
         f"CASE WHEN {column} = '01F0509S' THEN '01F0511S' "
@@ -203,7 +208,7 @@ SELECT *,
     WHEN substring(s, 1, 2) <> substring(e, 1, 2) THEN 'other_road'
     WHEN substring(s, 8, 1) <> substring(e, 8, 1) THEN 'other_direction'
     WHEN vehicle_type IS NULL THEN 'null_vehicle_type'
-    WHEN speed IS NULL OR isnan(speed) OR speed = 0 THEN 'missing_speed'
+    WHEN speed IS NULL OR {nan_sql('speed')} OR speed = 0 THEN 'missing_speed'
   END AS reason
 FROM (
   SELECT *, {_time_sql('time')} AS rt,

@@ -15,6 +15,7 @@ from tollway.functions import STATION_ALIASES, parse_reading_time, remap_station
 from tollway.operators.cleaning import (
     _remap_sql,
     _time_sql,
+    nan_sql,
     annotate_readings,
     compute_once,
     project_clean,
@@ -305,10 +306,10 @@ flags AS (
     start_station IS NOT NULL AND end_station IS NOT NULL AND substring(s, 1, 2) = substring(e, 1, 2)
       AND substring(s, 8, 1) <> substring(e, 8, 1) AS other_direction,
     vehicle_type IS NULL AS null_vehicle_type,
-    coalesce(speed = 0 AND NOT isnan(speed), false) AS zero_speed,
+    coalesce(speed = 0 AND NOT {nan_sql('speed')}, false) AS zero_speed,
     speed IS NULL AS null_speed,
-    coalesce(isnan(speed), false) AS nan_speed,
-    coalesce(speed < 0 AND NOT isnan(speed), false) AS negative_speed,
+    {nan_sql('speed')} AS nan_speed,
+    coalesce(speed < 0 AND NOT {nan_sql('speed')}, false) AS negative_speed,
     volume IS NULL AS null_volume
   FROM r
 ), distincts AS (
@@ -353,8 +354,8 @@ WITH kept AS (
   SELECT reading_time, segment, vehicle_type, speed, volume, count(*) AS c FROM kept GROUP BY ALL
 )
 SELECT reading_time, segment, vehicle_type, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct,
-       min(speed) FILTER (WHERE NOT isnan(speed)) AS min_speed,
-       max(speed) FILTER (WHERE NOT isnan(speed)) AS max_speed,
+       min(speed) FILTER (WHERE NOT {nan_sql('speed')}) AS min_speed,
+       max(speed) FILTER (WHERE NOT {nan_sql('speed')}) AS max_speed,
        min(volume) AS min_volume, max(volume) AS max_volume
 FROM pairs GROUP BY reading_time, segment, vehicle_type HAVING count(*) >= 2
 """
