@@ -28,6 +28,7 @@ ORACLE_CASES = [
     ("network_hourly_volume", analytics.NETWORK_HOURLY_VOLUME_SQL),
     ("segment_speed_percentiles", analytics.SEGMENT_SPEED_PERCENTILES_SQL),
     ("day_type_speed", analytics.DAY_TYPE_SPEED_SQL),
+    ("segment_speed_classes", analytics.SEGMENT_SPEED_CLASSES_SQL),
     ("duplicate_readings", quality.DUPLICATE_READINGS_SQL),
     ("conflicting_readings", quality.CONFLICTING_READINGS_SQL),
     ("late_readings", quality.LATE_READINGS_SQL),

@@ -265,3 +265,28 @@ CONGESTION_ALERTS_SQL = f"""
 SELECT segment, date, hour, volume, speed
 FROM ({HOURLY_ROLLUP_SQL}) h WHERE vehicle_type = 31 AND speed < 50
 """
+
+
+def segment_speed_classes(features: DataFrame, vehicle_type: int = CAR) -> DataFrame:
+    """Per segment and day type, car hours in each speed class (the classifier's label) and their shares."""
+    from tollway.functions import speed_class
+
+    car = features.filter(F.col("vehicle_type") == vehicle_type).withColumn("_class", speed_class("speed"))
+    counts = [F.count(F.when(F.col("_class") == c, 1)).alias(f"hours_{c}") for c in (0, 1, 2)]
+    out = car.groupBy("segment", "day_type").agg(F.count(F.lit(1)).alias("hours"), *counts)
+    return out.select(
+        "segment", "day_type", "hours", *[f"hours_{c}" for c in (0, 1, 2)],
+        *[(F.col(f"hours_{c}") / F.col("hours")).alias(f"share_{c}") for c in (0, 1, 2)],
+    )
+
+
+SEGMENT_SPEED_CLASSES_SQL = f"""
+SELECT segment, day_type, count(*) AS hours,
+       count(*) FILTER (WHERE speed < 50) AS hours_0,
+       count(*) FILTER (WHERE speed >= 50 AND speed <= 80) AS hours_1,
+       count(*) FILTER (WHERE NOT (speed < 50) AND NOT (speed >= 50 AND speed <= 80)) AS hours_2,
+       count(*) FILTER (WHERE speed < 50) / count(*) AS share_0,
+       count(*) FILTER (WHERE speed >= 50 AND speed <= 80) / count(*) AS share_1,
+       count(*) FILTER (WHERE NOT (speed < 50) AND NOT (speed >= 50 AND speed <= 80)) / count(*) AS share_2
+FROM ({YEARLY_FEATURES_SQL}) f WHERE vehicle_type = 31 GROUP BY segment, day_type
+"""

@@ -55,15 +55,21 @@ def run_holiday_job(
         lambda: h.holiday_readings(readings, holiday_days, eve_readings),
         f"{out_dir}/stage1_readings",
         partition_by=("year",),
+        columns=h.HOLIDAY_READING_COLUMNS + ("abnormal",),
     )
     rolled = resume_or_store(
-        spark, lambda: h.holiday_rollup(tagged, extra_keys), f"{out_dir}/stage2_rollup", partition_by=("year",)
+        spark,
+        lambda: h.holiday_rollup(tagged, extra_keys),
+        f"{out_dir}/stage2_rollup",
+        partition_by=("year",),
+        columns=h.HOLIDAY_KEYS + tuple(extra_keys) + ("volume", "speed"),
     )
     features = resume_or_store(
         spark,
         lambda: sort_features(h.holiday_features(rolled, segment_dictionary(rolled), extra_keys)),
         f"{out_dir}/stage3_features",
         partition_by=("holiday", "year"),
+        columns=h.HOLIDAY_FEATURE_COLUMNS + tuple(extra_keys),
     )
     export_csv(sort_features(features), f"{out_dir}/features_csv", partition_by=("holiday",))
     return HolidayRun(out_dir, tagged, rolled, features)

@@ -90,6 +90,11 @@ def day_type_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.day_type_speed(yearly_features_frame(spark, tables_dir))
 
 
+def segment_speed_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Car hours per speed class for each segment and day type."""
+    return analytics.segment_speed_classes(yearly_features_frame(spark, tables_dir))
+
+
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly repeated readings rows with their copy counts."""
     return quality.duplicate_readings(_raw(spark, tables_dir))

@@ -67,15 +67,19 @@ def resume_or_store(
     df_factory,
     path: str,
     partition_by: tuple[str, ...] | list[str] = (),
+    columns: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Read the stage stored at ``path`` if an earlier run committed it, else build and store it.
 
     ``df_factory`` is called only when the stage must be computed. A stage
     counts as complete once Spark's ``_SUCCESS`` marker is there, which is
     written when the write job commits, so a run stopped halfway redoes only the
-    stage it was writing.
+    stage it was writing. With ``columns`` the stored copy is read in that
+    column order without building the stage's plan at all.
     """
     if _committed(spark, path):
+        if columns is not None:
+            return spark.read.parquet(path).select(*columns)
         df = df_factory()
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
     return checkpoint_stage(df_factory(), path, partition_by)
