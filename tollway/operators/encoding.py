@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tollway.operators.cleaning import CLEAN_READINGS_SQL
 from tollway.operators.lookup import join_lookup
-from tollway.sources.sinks import shared_dir
+from tollway.sources.sinks import checkpoint_stage, new_run_dir
 
 UNSEEN_CODE = -1
 
@@ -31,11 +31,10 @@ def ordered_index(
     spark = values.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The sizes and the ranks below read the range partitioning twice. A stored
-    # copy of the distinct values gives both the same rows in the same order, so
-    # both derive the same range bounds and the codes stay consistent.
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/tollway/rdd-checkpoints")
-    distinct = values.select(column).distinct().checkpoint(eager=True)
+    # copy of the distinct values (one write, in a fresh folder below the shared
+    # checkpoint folder) gives both the same rows in the same order, so both
+    # derive the same range bounds and the codes stay consistent.
+    distinct = checkpoint_stage(values.select(column).distinct(), f"{new_run_dir(spark, 'ordered_index')}/values")
     ranged = distinct.repartitionByRange(n, F.col(column).asc()).withColumn(
         "_part", F.spark_partition_id()
     )

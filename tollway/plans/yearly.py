@@ -136,14 +136,18 @@ def stage_shapes(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def feature_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` whole-year feature rows in the job's sort order (a top-n, not a full sort)."""
-    t = Tables(spark, tables_dir)
-    hourly = _hourly_rollup(_clean_readings(t.readings))
-    features = _yearly_features(hourly, t.day_types, segment_dictionary(hourly))
-    return sort_features(features).limit(n)
+    return sort_features(yearly_features_frame(spark, tables_dir)).limit(n)
 
 
 def yearly_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole-year features as a lazy DataFrame, without writing anything."""
+    """The whole-year features without writing them.
+
+    The hourly roll-up is stored once (in a fresh folder below the shared
+    checkpoint folder), so the segment dictionary and the features both read
+    it instead of recomputing it from the readings.
+    """
     t = Tables(spark, tables_dir)
-    hourly = _hourly_rollup(_clean_readings(t.readings))
+    hourly = checkpoint_stage(
+        _hourly_rollup(_clean_readings(t.readings)), f"{new_run_dir(spark, 'hourly_rollup')}/hourly"
+    )
     return _yearly_features(hourly, t.day_types, segment_dictionary(hourly))
