@@ -170,3 +170,24 @@ def test_reconcile_archive_days(spark, odd_dir):
     df = ingest.reconcile_archive_days(spark, odd_dir)
     assert df.filter("matches != (archive_rows = table_rows AND archive_volume = table_volume)").count() == 0
     assert df.groupBy("date", "segment", "vehicle_type").count().filter("count > 1").count() == 0
+
+
+def test_landed_archive_files_read_like_the_table(spark, odd_dir, tmp_path):
+    from tollway.operators.ingest import ingested_readings
+    from tollway.sources.archives import archive_records, read_archive_files
+
+    con = duckdb.connect()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = {}
+    for path, content in con.execute(f"SELECT path, content FROM '{odd_dir}/archives.parquet'").fetchall():
+        name = path.rsplit("/", 1)[-1]
+        (landing / name).write_bytes(content or b"")
+        names[name] = path
+    files = read_archive_files(spark, str(landing))
+    # Spark's file reader skips zero-length files, so an empty landed archive is not listed.
+    non_empty = sum(1 for n in names if (landing / n).stat().st_size > 0)
+    assert files.count() == non_empty
+    from_files = ingested_readings(archive_records(files)).drop("_path")
+    from_table = ingested_readings(archive_records(Tables(spark, odd_dir).archives)).drop("_path")
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0

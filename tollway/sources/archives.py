@@ -187,7 +187,11 @@ def archive_records(archives: DataFrame) -> DataFrame:
 
 
 def read_archive_files(spark, path: str, pattern: str = "*.tar.gz") -> DataFrame:
-    """Landed archive files as ``(path, modification_time, length, content)``; one file per task."""
+    """Landed archive files as ``(path, modification_time, length, content)``; one file per task.
+
+    Spark's file reader skips zero-length files, so an empty landed archive
+    does not appear here (and is not quarantined as unreadable).
+    """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
