@@ -12,6 +12,10 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+#: Tasks that read files at the same time; with more files, each reads several.
+MAX_READ_TASKS = 10_000
 
 
 def new_file(folder: str, suffix: str) -> tuple[str, object]:
@@ -26,3 +30,8 @@ def open_file(path: str):
     """A seekable binary stream of the file at ``path``."""
     system, inner = fs.FileSystem.from_uri(path)
     return system.open_input_file(inner)
+
+
+def spread(manifest: DataFrame) -> DataFrame:
+    """``manifest`` with a file to each task, so that small manifests don't end up in one."""
+    return manifest.repartition(max(1, min(manifest.count(), MAX_READ_TASKS)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tollway.llm.elias_fano import EliasFano, encode
 from tollway.llm.encoding import word_encoder
-from tollway.llm.files import new_file, open_file
+from tollway.llm.files import new_file, open_file, spread
 from tollway.sources.sinks import checkpoint_stage, new_run_dir
 
 MAGIC = b"TOKS"
@@ -136,7 +136,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     # One row for each file, so a single task can add up how many ids lie before it.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("base", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0).cast("long")))
-    return files.repartition("path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread(files).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def _crc(tokens: TokenFile, start: int, stop: int, step: int = 1 << 20) -> int:

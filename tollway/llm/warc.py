@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollway.llm.files import new_file, open_file
+from tollway.llm.files import new_file, open_file, spread
 from tollway.sources.sinks import checkpoint_stage, new_run_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -235,7 +235,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(run, RECORDS)
+    return spread(archives.select("path")).mapInArrow(run, RECORDS)
 
 
 def page_records(pages: DataFrame, folder: str | None = None) -> DataFrame:
