@@ -140,10 +140,10 @@ def train(docs: DataFrame, max_documents: int = 20_000, max_tokens: int = 30_000
         .agg(F.sum("n").alias("n"))
     )
     top = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "token")
-    totals = Window.partitionBy("lang", "kind")
     counted = checkpoint_stage(counted, new_run_dir(docs.sparkSession, "language_counts"))
-    kept = counted.withColumn("total", F.sum("n").over(totals)).withColumn("place", F.row_number().over(top))
-    rows = kept.where(F.col("place") <= max_tokens).drop("place").toArrow().to_pydict()
+    totals = counted.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
+    kept = counted.withColumn("place", F.row_number().over(top)).where(F.col("place") <= max_tokens)
+    rows = kept.drop("place").join(totals, ["lang", "kind"]).toArrow().to_pydict()
 
     languages = sorted(set(rows["lang"]))
     column = {lang: i for i, lang in enumerate(languages)}
