@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql
 from tollway.operators import holidays as h
+from tollway.sources.tables import Tables
 from tollway.plans import holiday
 
 
@@ -27,7 +29,7 @@ def test_holiday_features(spark, tables_dir, tmp_out):
     names = {f"holiday={r['holiday']}" for r in df.select("holiday").distinct().collect()}
     csv_parts = {p for p in os.listdir(f"{tmp_out}/features_csv") if p.startswith("holiday=")}
     assert csv_parts == names
-    written = {p for p in os.listdir(f"{tmp_out}/stage3_features") if p.startswith("holiday=")}
+    written = {p for p in os.listdir(f"{tmp_out}/features") if p.startswith("holiday=")}
     assert written == names
 
 
@@ -37,12 +39,24 @@ def test_holiday_features_abnormal(spark, tables_dir, tmp_out):
     assert df.filter(F.col("day_order") == -1).count() == 0
 
 
-def test_holiday_job_resumes_from_stored_stages(spark, odd_dir, tmp_out):
-    first = holiday.holiday_features(spark, odd_dir, out_dir=tmp_out).count()
-    stamp = os.path.getmtime(f"{tmp_out}/stage2_rollup/_SUCCESS")
-    again = holiday.holiday_features(spark, odd_dir, out_dir=tmp_out).count()
-    assert again == first
-    assert os.path.getmtime(f"{tmp_out}/stage2_rollup/_SUCCESS") == stamp
+def test_stopped_holiday_run_resumes_and_finished_one_starts_afresh(spark, odd_dir, tmp_out, monkeypatch):
+    t = Tables(spark, odd_dir)
+    run = lambda readings: holiday.run_holiday_job(spark, readings, t.holiday_days, t.eve_readings, tmp_out).features.count()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(holiday, "sort_features", stop)
+        with pytest.raises(RuntimeError):
+            run(t.readings)
+    stage = glob.glob(f"{tmp_out}/stages/*/rollup/_SUCCESS")
+    assert len(stage) == 1
+    stamp = os.path.getmtime(stage[0])
+    first = run(t.readings)
+    assert glob.glob(f"{tmp_out}/stages/*/rollup/_SUCCESS") == stage and os.path.getmtime(stage[0]) == stamp
+    assert 0 < run(t.readings.limit(0)) < first
+    assert run(t.readings) == first
 
 
 @pytest.mark.parametrize(

@@ -130,7 +130,7 @@ def test_ingest_resumes_and_replaces(spark, odd_dir, tmp_out):
     relanded = archives.withColumn("modification_time", F.col("modification_time") + F.expr("INTERVAL 1 DAY"))
     third = ingest.run_ingest(spark, relanded, tmp_out)
     assert third.readings.count() == first
-    quarantined = spark.read.parquet(f"{tmp_out}/quarantine/unreadable_archives").select("path").distinct().count()
+    quarantined = ingest.stored_table(spark, f"{tmp_out}/quarantine/unreadable_archives").select("path").distinct().count()
     assert quarantined >= 1
 
 

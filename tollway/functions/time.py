@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # year/month/day hour:minute with optional :second; month, day and hour may be
 # written with one or two digits, the year with four, minutes and seconds with two.
-READING_TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+READING_TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
 
 
 def parse_reading_time(time: Column | str) -> Column:
@@ -18,27 +18,8 @@ def parse_reading_time(time: Column | str) -> Column:
     minutes and seconds 0-59; anything else (dashes, ``24:00``, ``NA``, an empty
     string) becomes null instead of raising, so one bad row never fails a job.
 
-    One regular-expression test checks the shape; the date goes through Spark's
-    strict date parser and the clock time is added as an interval, so the result
-    does not depend on the session time zone.
+    One regular-expression test checks the shape and one cast does the rest. The
+    type has no time zone, so the result does not depend on the session's.
     """
     text = F.trim(F.col(time) if isinstance(time, str) else time)
-    day = F.try_to_date(F.substring_index(text, " ", 1), "yyyy/M/d")
-    clock = F.split(F.substring_index(text, " ", -1), ":")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(clock, F.lit(i)).try_cast("int")
-
-    hours, minutes, seconds = part(1), part(2), F.coalesce(part(3), F.lit(0))
-    valid = (
-        text.rlike(READING_TIME_PATTERN)
-        & day.isNotNull()
-        & (hours < 24)
-        & (minutes < 60)
-        & (seconds < 60)
-    )
-    return F.when(
-        valid,
-        day.cast("timestamp_ntz")
-        + F.make_dt_interval(F.lit(0), hours, minutes, seconds.cast("decimal(18,6)")),
-    )
+    return F.when(text.rlike(READING_TIME_PATTERN), F.translate(text, "/", "-").try_cast("timestamp_ntz"))

@@ -30,13 +30,12 @@ def ordered_index(
     """
     spark = values.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The sizes and the ranks below read the range partitioning twice. A stored
-    # copy of the distinct values (one write, in a fresh folder below the shared
-    # checkpoint folder) gives both the same rows in the same order, so both
-    # derive the same range bounds and the codes stay consistent.
-    distinct = checkpoint_stage(values.select(column).distinct(), f"{new_run_dir(spark, 'ordered_index')}/values")
-    ranged = distinct.repartitionByRange(n, F.col(column).asc()).withColumn(
-        "_part", F.spark_partition_id()
+    # Range bounds come from a sample, so a plan that partitions twice may cut twice
+    # in different places. The partition number is stored with each value, and the
+    # sizes and the ranks below both read that copy.
+    ranged = checkpoint_stage(
+        values.select(column).distinct().repartitionByRange(n, F.col(column).asc()).withColumn("_part", F.spark_partition_id()),
+        f"{new_run_dir(spark, 'ordered_index')}/values",
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total is over the partition count, not the data.

@@ -143,7 +143,8 @@ def alias_audit(readings: DataFrame, aliases: dict[str, str] | None = None) -> D
     """Rows still naming a renumbered gantry, per column and old ID, with their time span."""
     aliases = STATION_ALIASES if aliases is None else aliases
     olds = list(aliases)
-    t = readings.select("start_station", "end_station", parse_reading_time("time").alias("_t"))
+    used = F.col("start_station").isin(olds) | F.col("end_station").isin(olds)
+    t = readings.filter(used).select("start_station", "end_station", parse_reading_time("time").alias("_t"))
     uses = t.select(
         F.explode(
             F.array(

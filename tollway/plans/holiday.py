@@ -15,7 +15,7 @@ from tollway.operators.cleaning import clean_readings
 from tollway.operators.encoding import segment_dictionary
 from tollway.operators.features import sort_features
 from tollway.plans.yearly import yearly_features_frame
-from tollway.sources.sinks import export_csv, new_run_dir, resume_or_store
+from tollway.sources.sinks import checkpoint_stage, export_csv, new_run_dir, path_exists, plan_key, resume_or_store
 from tollway.sources.tables import Tables, require_columns
 
 READING_INPUT = ["time", "start_station", "end_station", "vehicle_type", "speed", "volume"]
@@ -41,37 +41,40 @@ def run_holiday_job(
 ) -> HolidayRun:
     """Tag, clean, roll up, encode, sort and write the holiday features.
 
-    Every stage is stored below ``out_dir`` (tagged readings, roll-up, sorted
-    features); a rerun with the same ``out_dir`` continues from the last stage
-    that was committed. The features are written partitioned by holiday and
-    year to ``out_dir/features`` and exported as one CSV dataset per holiday
-    (with a header) to ``out_dir/features_csv/holiday=<name>``.
+    The tagged readings and the roll-up are stored below ``out_dir/stages``. A rerun
+    over the same inputs continues a run that was stopped from its last stored stage;
+    after a finished run, or with other inputs, it starts afresh. The features are
+    written partitioned by holiday and year to ``out_dir/features`` and exported as one
+    CSV dataset per holiday (with a header) to ``out_dir/features_csv/holiday=<name>``.
     """
     require_columns(readings, READING_INPUT, "readings")
     require_columns(holiday_days, ["date_start", "holiday", "day_order"] + list(extra_keys), "holiday_days")
     require_columns(eve_readings, ["prior_to"] + READING_INPUT, "eve_readings")
+    key = plan_key([readings, holiday_days, eve_readings], extra_keys)
+    finished = f"{out_dir}/finished/{key}"
+    runs = spark.read.schema("run string").parquet(finished).count() if path_exists(spark, finished) else 0
+    stages = f"{out_dir}/stages/{key}-{runs}"
     tagged = resume_or_store(
         spark,
         lambda: h.holiday_readings(readings, holiday_days, eve_readings),
-        f"{out_dir}/stage1_readings",
+        f"{stages}/readings",
         partition_by=("year",),
         columns=h.HOLIDAY_READING_COLUMNS + ("abnormal",),
     )
     rolled = resume_or_store(
         spark,
         lambda: h.holiday_rollup(tagged, extra_keys),
-        f"{out_dir}/stage2_rollup",
+        f"{stages}/rollup",
         partition_by=("year",),
         columns=h.HOLIDAY_KEYS + tuple(extra_keys) + ("volume", "speed"),
     )
-    features = resume_or_store(
-        spark,
-        lambda: sort_features(h.holiday_features(rolled, segment_dictionary(rolled), extra_keys)),
-        f"{out_dir}/stage3_features",
+    features = checkpoint_stage(
+        sort_features(h.holiday_features(rolled, segment_dictionary(rolled), extra_keys)),
+        f"{out_dir}/features",
         partition_by=("holiday", "year"),
-        columns=h.HOLIDAY_FEATURE_COLUMNS + tuple(extra_keys),
     )
     export_csv(sort_features(features), f"{out_dir}/features_csv", partition_by=("holiday",))
+    spark.createDataFrame([(stages,)], "run string").write.mode("append").parquet(finished)
     return HolidayRun(out_dir, tagged, rolled, features)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollway.operators import ingest as ops
@@ -67,26 +67,53 @@ def archive_id(path: F.Column | str = "path") -> F.Column:
     return F.concat(day, F.lit("-"), F.substring(F.md5(col), 1, 8))
 
 
+def replace_archives(spark: SparkSession, rows: DataFrame, archives: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace what ``archives`` (column ``archive_id``) left in the table at ``path`` by ``rows``.
+
+    The table is partitioned by ``keys``, of which ``archive_id`` is one. Every
+    partition that one of the archives has now, or had before, gets a marker row with
+    ``_row`` false, so it is rewritten even when no row is left for it. Readers go
+    through ``stored_table``, which leaves the markers out.
+    """
+    partitions = archives.select("archive_id").distinct()
+    if len(keys) > 1:
+        if not path_exists(spark, path):
+            partitions = partitions.limit(0)
+        else:
+            held = spark.read.parquet(path).select(*keys).distinct()
+            partitions = held.withColumn("archive_id", F.col("archive_id").cast("string")).join(partitions, "archive_id", "left_semi")
+    markers = checkpoint_stage(partitions, f"{new_run_dir(spark, 'replaced')}/partitions")
+    marked = rows.withColumn("_row", F.lit(True)).unionByName(markers.withColumn("_row", F.lit(False)), allowMissingColumns=True)
+    write_partitions(marked, path, keys)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table that ``replace_archives`` keeps."""
+    return spark.read.parquet(path).filter("_row").drop("_row")
+
+
 def ingest_batch(spark: SparkSession, archives: DataFrame, out_dir: str, run_id: str) -> DataFrame:
-    """Expand ``archives`` and replace their partitions of ``out_dir/readings``; quarantine the rest.
+    """Expand ``archives`` and replace their rows in ``out_dir/readings``; quarantine the rest.
 
     Returns the stored records of this batch (archive, member and line records).
     """
     records = checkpoint_stage(archive_records(archives), f"{out_dir}/records/run={run_id}")
+    ids = records.filter(F.col("kind") == "archive").select(archive_id("path").alias("archive_id"))
     readings = ops.ingested_readings(records).withColumn("archive_id", archive_id(F.col("_path")))
-    write_partitions(readings.drop("_path"), f"{out_dir}/readings", ["year", "month", "archive_id"])
+    replace_archives(spark, readings.drop("_path"), ids, f"{out_dir}/readings", ["year", "month", "archive_id"])
     for name, frame in (
         ("unreadable_archives", ops.unreadable_archives(records)),
         ("skipped_members", ops.skipped_members(records)),
         ("rejected_lines", ops.rejected_lines(records)),
     ):
-        write_partitions(frame.withColumn("archive_id", archive_id("path")), f"{out_dir}/quarantine/{name}", ["archive_id"])
+        quarantined = frame.withColumn("archive_id", archive_id("path"))
+        replace_archives(spark, quarantined, ids, f"{out_dir}/quarantine/{name}", ["archive_id"])
     return records
 
 
 def stored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ingested readings stored below ``out_dir``, columns in their documented order."""
-    return spark.read.parquet(f"{out_dir}/readings").select(*ops.INGESTED_COLUMNS)
+    return stored_table(spark, f"{out_dir}/readings").select(*ops.INGESTED_COLUMNS)
 
 
 def run_ingest(spark: SparkSession, archives: DataFrame, out_dir: str) -> IngestRun:
@@ -147,15 +174,27 @@ DAILY_CSV_COLUMNS = ("archive_date", "time", "start_station", "end_station", "ve
 
 
 def consolidate_daily_csv(ingested: DataFrame, out_dir: str) -> DataFrame:
-    """Write one CSV dataset per archive date (header and a leading row-number column),
+    """Write one CSV dataset per archive date (header and a leading row number, 0, 1, 2 and so on),
     then read all of them back as one table and store it outside the daily folders.
 
     Whitespace is kept on write and nulls are written unquoted-empty, so text
     and nulls come back exactly.
     """
     spark = ingested.sparkSession
-    daily = ingested.select(
-        F.monotonically_increasing_id().alias("row_number"), *DAILY_CSV_COLUMNS
+    rows = ingested.select(
+        *DAILY_CSV_COLUMNS, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")
+    )
+    rows = checkpoint_stage(rows, f"{out_dir}/numbered")
+    # A day's rows are numbered within each part, after as many as its earlier parts hold.
+    earlier = Window.partitionBy("archive_date").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("archive_date", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    part = F.struct("archive_date", "_part").alias("_key")  # equal also where the date is null
+    parts = parts.select(part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("archive_date", "_part").orderBy("_at")
+    daily = (
+        rows.select("*", part, F.row_number().over(within).alias("_nth"))
+        .join(parts, "_key")
+        .select((F.col("_before") + F.col("_nth") - 1).alias("row_number"), *DAILY_CSV_COLUMNS)
     )
     (
         daily.write.mode("overwrite")

@@ -7,6 +7,7 @@ Each function takes a ``SparkSession`` and the folder holding
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollway.operators import analytics, quality
 from tollway.operators.cleaning import clean_readings
@@ -16,12 +17,16 @@ from tollway.sources.sinks import new_run_dir, write_table
 from tollway.sources.tables import Tables
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_readings(Tables(spark, tables_dir).readings)
+def _clean(spark: SparkSession, tables_dir: str, vehicle_type: int | None = None) -> DataFrame:
+    """Cleaned readings, of one vehicle type if given; that filter reaches the scan, before times are parsed."""
+    readings = Tables(spark, tables_dir).readings
+    if vehicle_type is not None:
+        readings = readings.filter(F.col("vehicle_type") == vehicle_type)
+    return clean_readings(readings)
 
 
-def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_rollup(_clean(spark, tables_dir))
+def _hourly(spark: SparkSession, tables_dir: str, vehicle_type: int | None = None) -> DataFrame:
+    return hourly_rollup(_clean(spark, tables_dir, vehicle_type))
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,12 +52,12 @@ def monthly_road_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def congested_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Car hours below 50 km/h per segment and day."""
-    return analytics.congested_hours(_hourly(spark, tables_dir))
+    return analytics.congested_hours(_hourly(spark, tables_dir, analytics.CAR))
 
 
 def top_congested_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most congested segments of each month."""
-    return analytics.top_congested_segments(analytics.congested_hours(_hourly(spark, tables_dir)))
+    return analytics.top_congested_segments(congested_hours(spark, tables_dir))
 
 
 def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,12 +77,12 @@ def network_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and 85th-percentile car speed per segment and month."""
-    return analytics.speed_percentiles(_clean(spark, tables_dir))
+    return analytics.speed_percentiles(_clean(spark, tables_dir, analytics.CAR))
 
 
 def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 85th-percentile car speed per segment and month."""
-    return analytics.approx_speed_quantiles(_clean(spark, tables_dir))
+    return analytics.approx_speed_quantiles(_clean(spark, tables_dir, analytics.CAR))
 
 
 def approx_active_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

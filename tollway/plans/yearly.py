@@ -96,8 +96,8 @@ def run_yearly_job(
     Stores the hourly roll-up and the segment dictionary below ``out_dir`` and
     continues from the stored copies; writes the features as Parquet to
     ``out_dir/features`` (replacing earlier output) and as CSV with a header to
-    ``out_dir/features_csv``. ``shapes`` reports the row and column counts of
-    the inputs and of each stage.
+    ``out_dir/features_csv``. ``out_dir/shapes`` reports the row and column
+    counts of the inputs and of each stage.
     """
     require_columns(readings, ["time", "start_station", "end_station", "vehicle_type", "speed", "volume"], "readings")
     require_columns(day_types, ["date_start", "day_type"], "day_types")
@@ -115,6 +115,7 @@ def run_yearly_job(
         .unionByName(table_shape(hourly, "hourly_rollup"))
         .unionByName(table_shape(stored, "yearly_features"))
     )
+    shapes = checkpoint_stage(shapes.coalesce(1), f"{out_dir}/shapes")
     return YearlyRun(out_dir, clean, hourly, dictionary, stored, shapes)
 
 

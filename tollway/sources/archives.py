@@ -182,8 +182,18 @@ def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
-    """Archive, member and line records of every archive (see ``RECORD_SCHEMA``)."""
-    return archives.select("path", "content").mapInArrow(expand_archives, RECORD_SCHEMA)
+    """Archive, member and line records of every archive (see ``RECORD_SCHEMA``).
+
+    Of several rows with one path only the newest is expanded, where the rows say
+    when they were modified. Archives are dealt over the shuffle partitions first:
+    they are small to move and slow to expand.
+    """
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = archives.repartition(tasks, "path")
+    if "modification_time" in archives.columns:
+        order = F.struct("modification_time", F.length("content"), "content")
+        spread = spread.groupBy("path").agg(F.max_by("content", order).alias("content"))
+    return spread.select("path", "content").mapInArrow(expand_archives, RECORD_SCHEMA)
 
 
 def read_archive_files(spark, path: str, pattern: str = "*.tar.gz") -> DataFrame:

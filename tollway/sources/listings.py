@@ -1,16 +1,12 @@
 """Links in stored directory-listing pages.
 
-The pages are scanned with Spark's regular-expression functions: comments and
-scripts are removed, each table cell's content is taken, elements nested inside
-the cell are dropped (a link inside a ``<span>`` is not a child of the cell),
-and the ``href`` of every remaining ``<a>`` is kept in document order. Only the
-final step, decoding HTML entities and resolving the reference against the
-page URL, runs in Python, as a vectorised pandas UDF over the found links.
+A page is parsed once, in a vectorised pandas UDF that returns the links standing
+directly in a table cell. Everything after that runs on Spark's built-in functions.
 """
 
 from __future__ import annotations
 
-import html as html_lib
+from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -18,44 +14,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMENTS = r"(?s)<!--.*?-->"
-_SCRIPTS = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
-_ROWS = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|</table\s*>|$)"
-_CELLS = r"(?is)<td\b[^>]*>(.*?)(?=</td\s*>|<td\b|</tr\s*>|$)"
-# An element other than <a> nested in a cell, with its content.
-_NESTED = r"(?is)<(?!a\b)([a-z][a-z0-9]*)\b[^>]*>.*?</\1\s*>"
-_ANCHOR_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)[^>]*>"""
+# Elements without content, which never hold a link.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that a new row or cell closes, up to the table they stand in.
+_CLOSED_BY = {"tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "tbody": ("tbody", "thead", "tfoot"), "a": ("a",)}
 
 
-@F.pandas_udf(T.StringType())
-def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """``href`` (entities already decoded) resolved against ``base`` by the usual URL rules."""
-    return pd.Series([None if h is None else urljoin(b, h) for b, h in zip(base, href)])
+class _CellLinks(HTMLParser):
+    """Collects the ``href`` of each ``<a>`` whose parent is a ``<td>`` inside a ``<tr>``."""
 
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open: list[str] = []
+        self.hrefs: list[str] = []
 
-@F.pandas_udf(T.StringType())
-def unescape_html(text: pd.Series) -> pd.Series:
-    """Decode HTML character references (``&amp;``, ``&#39;`` and so on)."""
-    return text.map(lambda t: None if t is None else html_lib.unescape(t))
+    def _close(self, tags: tuple[str, ...], until: tuple[str, ...] = ("table",)) -> None:
+        """Close the innermost open element of ``tags``, and all inside it, unless one of ``until`` is nearer."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i] in tags:
+                del self.open[i:]
+                return
+            if self.open[i] in until:
+                return
+
+    def handle_starttag(self, tag, attrs):
+        if tag in _CLOSED_BY:
+            self._close(_CLOSED_BY[tag], ("table", "td", "th") if tag == "a" else ("table",))
+        if tag == "a" and self.open[-1:] == ["td"] and "tr" in self.open:
+            href = next((value or "" for name, value in attrs if name == "href"), None)
+            if href is not None:
+                self.hrefs.append(href)
+        if tag not in _VOID:
+            self.open.append(tag)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        structural = tag in ("td", "th", "tr", "tbody", "thead", "tfoot")
+        self._close((tag,), () if tag == "table" else ("table",) if structural else ("table", "td", "th"))
+
+
+def cell_links(html: str | None) -> list[str]:
+    """``href`` values of the links directly in table cells, in document order, entities decoded."""
+    parser = _CellLinks()
+    parser.feed(html or "")
+    parser.close()
+    return parser.hrefs
+
+
+def _absolute(base: str | None, href: str) -> str | None:
+    try:
+        return urljoin(base or "", href)
+    except ValueError:
+        return None
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("href", "url")])))
+def _links(base: pd.Series, html: pd.Series) -> pd.Series:
+    return pd.Series([[{"href": h, "url": _absolute(b, h)} for h in cell_links(t)] for b, t in zip(base, html, strict=True)])
 
 
 def extract_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per ``<a href>`` that is a direct child of a ``<td>`` inside a ``<tr>``.
 
     Columns: ``page_url``, ``position`` (1, 2, 3 in document order within the
-    page), ``href`` (entities decoded) and ``url`` (absolute).
+    page), ``href`` (entities decoded) and ``url`` (absolute; null when ``href``
+    is no valid reference).
     """
-    page = F.regexp_replace(F.regexp_replace(F.col(html_col), _COMMENTS, ""), _SCRIPTS, "")
-    rows = F.regexp_extract_all(page, F.lit(_ROWS), 1)
-    cells = F.flatten(F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELLS), 1)))
-    direct = F.transform(cells, lambda c: F.regexp_replace(c, _NESTED, ""))
-    hrefs = F.flatten(F.transform(direct, lambda c: F.regexp_extract_all(c, F.lit(_ANCHOR_HREF), 1)))
-    found = pages.select(F.col(url_col).alias("page_url"), F.posexplode(hrefs).alias("_pos", "_raw"))
-    unquoted = F.regexp_replace(F.col("_raw"), r"""^["']|["']$""", "")
-    with_href = found.select(
-        "page_url", (F.col("_pos") + 1).cast("int").alias("position"), unescape_html(unquoted).alias("href")
-    )
-    return with_href.withColumn("url", resolve_url(F.col("page_url"), F.col("href")))
+    found = pages.select(F.col(url_col).alias("page_url"), F.posexplode(_links(url_col, html_col)).alias("_pos", "_link"))
+    return found.select("page_url", (F.col("_pos") + 1).cast("int").alias("position"), "_link.href", "_link.url")
 
 
 def select_archives(links: DataFrame, year: int = 2020) -> DataFrame:

@@ -114,6 +114,17 @@ def committed(spark: SparkSession, path: str) -> bool:
     return _committed(spark, path)
 
 
+def plan_key(frames: list[DataFrame], settings=()) -> str:
+    """A digest of what ``frames`` read and do, and of the files they read as they are now."""
+    import hashlib
+
+    parts = [repr(tuple(settings))]
+    for df in frames:
+        parts.append(df._jdf.queryExecution().analyzed().canonicalized().toString())
+        parts.append(input_fingerprint(df.sparkSession, sorted(df.inputFiles())))
+    return hashlib.md5("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the tables at ``paths``: total bytes, file count and modification time of each.
 
