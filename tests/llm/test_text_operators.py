@@ -113,6 +113,16 @@ def test_notices_match_every_block_compared_with_every_template(spark):
     assert {tuple(r) for r in licenses.notice_matches(docs(spark, enumerate(texts)), notices).collect()} == want
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "Some heading\n\n * This work is licensed under the GNU General Public\n * License, version 3.\nMore text.",
+        "This work is licensed under the GNU General\n\nPublic License, version 3.",
+    ]
+    got = licenses.scan_licenses(docs(spark, enumerate(texts))).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == {0: "bsd", 1: "gpl-3", 2: ""}
+
+
 # --- near-duplicates ---------------------------------------------------------------------------------------------
 
 

@@ -1,7 +1,9 @@
 """License notices in text, found by an exact set-similarity join.
 
-Texts are cut into blocks at line ends and sentence ends. A block meets a notice
-template when it holds at least ``threshold`` of the template's distinct words.
+Texts are cut at sentence ends and blank lines. Each line of such a stretch is a
+block, together with as many of the words after it as the longest notice has, so
+that notices wrapped over several lines are whole in some block. A block meets a
+notice template when it holds at least ``threshold`` of the template's distinct words.
 Template words are put in order of how many documents hold them, rarest first.
 A block that meets a template must then hold one of its first few words, so only
 blocks with such a word are joined to templates, and a pair is dropped early when
@@ -12,6 +14,7 @@ Everything runs as Spark expressions.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Characters between words: ASCII other than digits and letters.
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SENTENCE_END = r"\n|(?<=[.!?])[ \t]"
+SENTENCE_END = r"\n[ \t\r]*\n|(?<=[.!?])[ \t\r\n]"
 
 #: Short phrases whose every place is counted.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -92,6 +95,22 @@ def _word_set(text: Column) -> Column:
     return F.split(F.lower(normal_words(text)), " ")
 
 
+def _blocks(text: Column, reach: int) -> Column:
+    """Each line of a text with the ``reach`` words that follow it in its sentence."""
+
+    def joined(sentence: Column) -> Column:
+        lines = F.filter(F.split(sentence, "\n"), lambda line: normal_words(line) != "")
+        # Every line has a word, so ``reach`` lines hold enough of them.
+        after = lambda all_lines, i: F.substring_index(
+            normal_words(F.array_join(F.slice(all_lines, i + 2, F.lit(reach)), " ")), " ", reach
+        )
+        return F.flatten(
+            F.transform(F.array(lines), lambda x: F.transform(x, lambda line, i: F.concat_ws(" ", line, after(x, i))))
+        )
+
+    return F.flatten(F.transform(F.split(text, SENTENCE_END), joined))
+
+
 def _strings(values) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
 
@@ -120,10 +139,11 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
     index = spark.createDataFrame(rows, "word string, place int, template array<string>, need int, label string")
 
     prefix_words = _strings(sorted(prefixes))
+    reach = max((len(re.split(r"[ .-]+", text)) for text in notices), default=1)
     # A text without a prefix word has no block with one, so it is not cut into blocks.
     some = docs.select("doc_id", "text").where(F.arrays_overlap(_word_set(F.col("text")), prefix_words))
     blocks = (
-        some.select("doc_id", F.explode(F.split("text", SENTENCE_END)).alias("block"))
+        some.select("doc_id", F.explode(_blocks(F.col("text"), reach)).alias("block"))
         .select("doc_id", F.explode(F.array(F.array_distinct(_word_set(F.col("block"))))).alias("words"))
         .select("doc_id", "words", F.explode(F.array_intersect("words", prefix_words)).alias("word"))
     )
