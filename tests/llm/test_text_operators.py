@@ -108,8 +108,7 @@ def test_notices_match_every_block_compared_with_every_template(spark):
         for block in re.split(licenses.SENTENCE_END, text):
             words = set(re.findall("[a-z]+", block))
             scores = {lab: len(words & set(t.split())) / len(t.split()) for t, lab in notices.items()}
-            met = {lab: s for lab, s in scores.items() if s >= 0.8}
-            want |= {(i, lab, s) for lab, s in met.items() if s == max(met.values())}
+            want |= {(i, lab, s) for lab, s in scores.items() if s >= 0.8}
     assert {tuple(r) for r in licenses.notice_matches(docs(spark, enumerate(texts)), notices).collect()} == want
 
 
@@ -123,6 +122,17 @@ def test_notices_wrapped_over_lines(spark):
     assert {r["doc_id"]: r["labels"] for r in got} == {0: "bsd", 1: "gpl-3", 2: ""}
 
 
+def test_several_licenses_in_one_line(spark):
+    texts = {
+        "Licensed under the Apache License, Version 2.0 or the MIT license": "apache-2,mit",
+        "Licensed under the Mozilla Public License, Version 2.0": "mpl-2",
+        "This work is licensed under the GNU Lesser General Public License": "lgpl",
+        "\r\n".join("This work is licensed under the GNU General Public License version 3".split()): "gpl-3",
+    }
+    got = licenses.scan_licenses(docs(spark, enumerate(texts))).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == dict(enumerate(texts.values()))
+
+
 # --- near-duplicates ---------------------------------------------------------------------------------------------
 
 

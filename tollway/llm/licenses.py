@@ -41,6 +41,19 @@ NOTICES = {
 }
 
 
+#: Words that name a license, by label. A block without them holds no notice of it, however many other words they share.
+NAMES = {
+    "mit": "mit",
+    "apache-2": "apache",
+    "cc-by-nc": "nc",
+    "gpl-3": "gnu general",
+    "gpl-2": "gnu general",
+    "lgpl": "lesser",
+    "mpl-2": "mozilla",
+    "cc-by": "creative commons",
+}
+
+
 def normal_words(text: Column) -> Column:
     """Words of ``text`` joined by single blanks, A-Z not yet lowered; null is empty."""
     return F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), GAPS, " "))
@@ -118,7 +131,8 @@ def _strings(values) -> Column:
 def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, label, score)``: the notices that some block of a text holds, with the best containment.
 
-    A block that meets several wordings is named after those it holds most of.
+    A block may hold several notices. It must have the words that name a license (``NAMES``);
+    of wordings with one name, which differ in the version, those it holds most of count.
 
     ``notices`` maps wordings to labels and is kept on the driver; it is a short list
     that a person writes.
@@ -134,9 +148,9 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
         ordered = sorted(words, key=lambda w: (frequency.get(w, 0), w))
         need = math.ceil(threshold * len(ordered) - 1e-9)
         for place, word in enumerate(ordered[: len(ordered) - need + 1]):
-            rows.append((word, place, ordered, need, notices[text]))
+            rows.append((word, place, ordered, need, notices[text], NAMES.get(notices[text], "")))
             prefixes.add(word)
-    index = spark.createDataFrame(rows, "word string, place int, template array<string>, need int, label string")
+    index = spark.createDataFrame(rows, "word string, place int, template array<string>, need int, label string, name string")
 
     prefix_words = _strings(sorted(prefixes))
     reach = max((len(re.split(r"[ .-]+", text)) for text in notices), default=1)
@@ -144,19 +158,20 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
     some = docs.select("doc_id", "text").where(F.arrays_overlap(_word_set(F.col("text")), prefix_words))
     blocks = (
         some.select("doc_id", F.explode(_blocks(F.col("text"), reach)).alias("block"))
-        .select("doc_id", F.explode(F.array(F.array_distinct(_word_set(F.col("block"))))).alias("words"))
+        .select("doc_id", F.explode(F.array(_word_set(F.col("block")))).alias("words"))
         .select("doc_id", "words", F.explode(F.array_intersect("words", prefix_words)).alias("word"))
     )
     shared = F.size(F.array_intersect("template", "words"))
+    named = F.contains(F.concat_ws(" ", F.lit(""), "words", F.lit("")), F.concat_ws(" ", F.lit(""), "name", F.lit("")))
     return (
         blocks.join(F.broadcast(index), "word")  # a few rows per wording
         .where(F.size("words") >= F.col("need"))
         .where(F.size("template") - F.col("place") >= F.col("need"))
-        .select("doc_id", "words", "label", "need", shared.alias("shared"), (shared / F.size("template")).alias("score"))
+        .select("doc_id", "words", "label", "name", "need", shared.alias("shared"), (shared / F.size("template")).alias("score"))
         .where("shared >= need")
-        # Wordings of one family share most words; the closest one names the block.
-        .withColumn("closest", F.max("score").over(Window.partitionBy("doc_id", "words")))
-        .where("score = closest")
+        .where((F.col("name") == "") | named)
+        .withColumn("closest", F.max("score").over(Window.partitionBy("doc_id", "words", "name")))
+        .where("score = closest OR name = ''")
         .groupBy("doc_id", "label")
         .agg(F.max("score").alias("score"))
     )
