@@ -6,8 +6,8 @@ that notices wrapped over several lines are whole in some block. A block meets a
 notice template when it holds at least ``threshold`` of the template's distinct words.
 Template words are put in order of how many documents hold them, rarest first.
 A block that meets a template must then hold one of its first few words, so only
-blocks with such a word are joined to templates, and a pair is dropped early when
-the block is too short or the first shared word comes too late in the template.
+blocks with such a word are joined to templates. A pair is dropped early when the
+block has too few template words, or too few from the shared word on.
 Everything runs as Spark expressions.
 """
 
@@ -143,14 +143,16 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
     held = docs.select(F.explode(F.array_intersect(_word_set(F.col("text")), _strings(vocabulary))).alias("word"))
     frequency = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}  # one row per template word
 
+    rarest_first = lambda w: (frequency.get(w, 0), w)
+
     rows, prefixes = [], set()
     for text, words in templates.items():
-        ordered = sorted(words, key=lambda w: (frequency.get(w, 0), w))
+        ordered = sorted(words, key=rarest_first)
         need = math.ceil(threshold * len(ordered) - 1e-9)
-        for place, word in enumerate(ordered[: len(ordered) - need + 1]):
-            rows.append((word, place, ordered, need, notices[text], NAMES.get(notices[text], "")))
+        for word in ordered[: len(ordered) - need + 1]:
+            rows.append((word, ordered, need, notices[text], NAMES.get(notices[text], "")))
             prefixes.add(word)
-    index = spark.createDataFrame(rows, "word string, place int, template array<string>, need int, label string, name string")
+    index = spark.createDataFrame(rows, "word string, template array<string>, need int, label string, name string")
 
     prefix_words = _strings(sorted(prefixes))
     reach = max((len(re.split(r"[ .-]+", text)) for text in notices), default=1)
@@ -159,18 +161,21 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
     blocks = (
         some.select("doc_id", F.explode(_blocks(F.col("text"), reach)).alias("block"))
         .select("doc_id", F.explode(F.array(_word_set(F.col("block")))).alias("words"))
-        .select("doc_id", "words", F.explode(F.array_intersect("words", prefix_words)).alias("word"))
+        .withColumn("held", F.array_intersect(_strings(sorted(vocabulary, key=rarest_first)), "words"))
+        .select("doc_id", "words", "held", F.explode(F.array_intersect("held", prefix_words)).alias("word"))
     )
-    shared = F.size(F.array_intersect("template", "words"))
+    shared = F.size(F.array_intersect("template", "held"))
+    left = F.size("held") - F.array_position("held", F.col("word")) + 1
     named = F.contains(F.concat_ws(" ", F.lit(""), "words", F.lit("")), F.concat_ws(" ", F.lit(""), "name", F.lit("")))
     return (
         blocks.join(F.broadcast(index), "word")  # a few rows per wording
-        .where(F.size("words") >= F.col("need"))
-        .where(F.size("template") - F.col("place") >= F.col("need"))
-        .select("doc_id", "words", "label", "name", "need", shared.alias("shared"), (shared / F.size("template")).alias("score"))
+        .where(F.size("held") >= F.col("need"))
+        # The first word that a block shares with a template it meets has all the others after it.
+        .where(left >= F.col("need"))
+        .select("doc_id", "words", "held", "label", "name", "need", shared.alias("shared"), (shared / F.size("template")).alias("score"))
         .where("shared >= need")
         .where((F.col("name") == "") | named)
-        .withColumn("closest", F.max("score").over(Window.partitionBy("doc_id", "words", "name")))
+        .withColumn("closest", F.max("score").over(Window.partitionBy("doc_id", "held", "name")))
         .where("score = closest OR name = ''")
         .groupBy("doc_id", "label")
         .agg(F.max("score").alias("score"))
