@@ -206,6 +206,7 @@ QUESTION = "A train leaves the town of Ulm at 9 km per hour. How long does Ada w
     [
         (f"Some words before. {QUESTION} And some after.", True),
         (QUESTION.lower().replace("ulm", "Ulm").replace("ada", "Ada"), True),
+        (QUESTION.lower(), True),
         (QUESTION.replace("9 km", "12 miles").replace("Ulm", "Bern").replace("Ada", "Bob"), True),
         (QUESTION.replace("9 km away", "7 km away"), False),  # one number of the question became two
         (QUESTION[:40], False),
@@ -220,6 +221,20 @@ def test_reworded_questions(spark, text, leaks):
     assert [(r["doc_id"], r["item_id"]) for r in got] == ([(1, 7)] if leaks else [])
 
 
+STORY = "Ada has 3 red marbles. Ada buys 5 more marbles. Ada then gives 2 marbles to Ben."
+
+
+@pytest.mark.parametrize(
+    ("item", "text"),
+    [
+        (STORY, STORY.replace("Ada", "Bob")),
+    ],
+)
+def test_leaks_with_changed_names_and_numbers(spark, item, text):
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert decontamination.contaminated(docs(spark, [(1, text)]), items).count() == 1
+
+
 def test_leaks_match_plain_containment(spark, medium_dir):
     """In these tables passages stand as they are, so plain word windows find the same."""
     grams = lambda t: (lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)})(re.findall(r"[^\W_]+", (t or "").lower()))

@@ -1,10 +1,12 @@
 """Documents that hold benchmark items, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, names and units after a number become
-typed placeholders, and all else is lower case without punctuation. A document
-holds an item when it has at least ``threshold`` of the item's template windows of
-``window`` words, and when the placeholders agree: within a passage, one value of
-the item always stands for one value of the document, and different ones for
+typed placeholders, and all else is lower case without punctuation. Capitals don't
+always tell names, so windows are read in up to three ways: with the capitalised
+words within sentences as names, with those that begin a sentence too, and with none.
+A document holds an item when it has at least ``threshold`` of the item's windows of
+``window`` words, in any reading, whose placeholders agree. Within a passage, one
+value of the item always stands for one value of the document, and different ones for
 different ones.
 
 Windows meet in a hash join. Most windows of a corpus are in no benchmark, so
@@ -59,8 +61,11 @@ class Templates:
         self._hash.append(xxhash.xxh64_intdigest(low))
         self._flag.append(flag)
 
-    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word of the texts: number of its text, template hash, and its own hash if a placeholder hides it, else 0."""
+    def words(self, texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """For each word of the texts the number of its text, and for each reading its template hash and hidden value.
+
+        The value is 0 where no placeholder hides the word, odd for numbers and even for names and units.
+        """
         raw: list[str] = []
         counts = []
         for text in texts:
@@ -85,9 +90,13 @@ class Templates:
         numeric = flag & _NUMERIC > 0
         unit = np.zeros(len(own), bool)
         unit[1:] = (flag[1:] & _MEASURE > 0) & numeric[:-1] & (owner[1:] == owner[:-1])
-        name = (flag & _CAPITAL > 0) & ~start
-        form = np.select([numeric, unit, name], [NUMBER, UNIT, NAME], own)
-        return owner, form, np.where(numeric | unit | name, own, np.uint64(0))
+        capital = flag & _CAPITAL > 0
+        value = np.where(numeric, own | np.uint64(1), own & ~np.uint64(1))
+        readings = []
+        for name in (capital & ~start, capital, np.zeros(len(own), bool)):
+            form = np.select([numeric, unit, name], [NUMBER, UNIT, NAME], own)
+            readings.append((form, np.where(numeric | unit | name, value, np.uint64(0))))
+        return owner, readings
 
 
 def _windows(window: int, screen: np.ndarray | None):
@@ -95,24 +104,33 @@ def _windows(window: int, screen: np.ndarray | None):
     mix = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(window)], np.uint64)
 
     def found(templates: Templates, ids: np.ndarray, texts: list[str]):
-        owner, form, hidden = templates.words(texts)
-        n = len(form) - window + 1
+        owner, readings = templates.words(texts)
+        n = len(owner) - window + 1
         if n <= 0:
-            return None
-        whole = np.zeros(n, np.uint64)
+            return
+        inside = owner[:n] == owner[window - 1 :]
+        usual = readings[0][0]
+        for form, hidden in readings:
+            # Other readings add only the windows that they change.
+            changed = np.concatenate([[0], np.cumsum(form != usual)])
+            at = np.flatnonzero(inside if form is usual else inside & (changed[window:] > changed[:n]))
+            if len(at):
+                yield rows(ids, owner, form, hidden, at)
+
+    def rows(ids: np.ndarray, owner: np.ndarray, form: np.ndarray, hidden: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        whole = np.zeros(len(at), np.uint64)
         for i in range(window):
-            whole += form[i : i + n] * mix[i]
+            whole += form[at + i] * mix[i]
             whole ^= whole >> np.uint64(29)
-        keep = owner[:n] == owner[window - 1 :]
         if screen is not None:
             place = whole % np.uint64(BITMAP_BITS)
-            keep &= screen[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-        at = np.flatnonzero(keep)
+            keep = screen[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+            at, whole = at[keep], whole[keep]
         first = np.searchsorted(owner, owner[at])
         slots = hidden[at[:, None] + np.arange(window)] if len(at) else np.zeros((0, window), np.uint64)
         ends = np.concatenate([[0], np.cumsum((slots != 0).sum(axis=1))])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slots[slots != 0].view(np.int64)))
-        columns = [pa.array(ids[owner[at]]), pa.array(at - first), pa.array(whole[at].view(np.int64)), lists]
+        columns = [pa.array(ids[owner[at]]), pa.array(at - first), pa.array(whole.view(np.int64)), lists]
         return pa.RecordBatch.from_arrays(columns, ["id", "at", "hash", "slots"])
 
     def run(batches):
@@ -123,9 +141,7 @@ def _windows(window: int, screen: np.ndarray | None):
             for i, text in enumerate(texts):
                 size += len(text)
                 if size >= SLICE or i == len(texts) - 1:
-                    rows = found(templates, ids[start : i + 1], texts[start : i + 1])
-                    if rows is not None and rows.num_rows:
-                        yield rows
+                    yield from found(templates, ids[start : i + 1], texts[start : i + 1])
                     start, size = i + 1, 0
 
     return run
