@@ -222,12 +222,16 @@ def test_reworded_questions(spark, text, leaks):
 
 
 STORY = "Ada has 3 red marbles. Ada buys 5 more marbles. Ada then gives 2 marbles to Ben."
+# Made up: a long item that names one person three times.
+LONG = " ".join(f"word{chr(97 + i % 26)}{'x' * (i // 26)} " + ("Anna" if i in (9, 19, 29) else "and") for i in range(30))
 
 
 @pytest.mark.parametrize(
     ("item", "text"),
     [
         (STORY, STORY.replace("Ada", "Bob")),
+        (LONG, LONG[::-1].replace("annA", "ennA", 1)[::-1]),
+        ("Tom puts 3 apples and 4 pears on the table", "Tom puts 5 apples and 5 pears on the table"),
     ],
 )
 def test_leaks_with_changed_names_and_numbers(spark, item, text):

@@ -6,8 +6,9 @@ always tell names, so windows are read in up to three ways: with the capitalised
 words within sentences as names, with those that begin a sentence too, and with none.
 A document holds an item when it has at least ``threshold`` of the item's windows of
 ``window`` words, in any reading, whose placeholders agree. Within a passage, one
-value of the item always stands for one value of the document, and different ones for
-different ones.
+value of the item stands for one value of the document. Where a name or unit stands
+for several, only windows with the most frequent one count. A number that stands for
+several makes another question, so no window with that number counts.
 
 Windows meet in a hash join. Most windows of a corpus are in no benchmark, so
 tasks hold their hashes against a bitmap of fixed size first and pass on only those
@@ -163,6 +164,27 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return screen
 
 
+def agreeing(windows: list[tuple[int, list[int], list[int]]]) -> set[int]:
+    """Places of the windows ``(place, item values, document values)`` of a passage whose values agree with the others."""
+    places: dict[int, dict[int, set[int]]] = {}
+    for at, values, others in windows:
+        for value, other in zip(values, others, strict=True):
+            places.setdefault(value, {}).setdefault(other, set()).add(at)
+    stands_for = {}
+    for value, found in places.items():
+        if len(found) == 1 or value % 2 == 0:
+            stands_for[value] = max(found, key=lambda x: (len(found[x]), x == value, x))
+    return {at for at, values, others in windows if all(stands_for.get(v) == o for v, o in zip(values, others, strict=True))}
+
+
+def _settle(batches):
+    """Task function: the places of each passage's windows that agree."""
+    for batch in batches:
+        found = [sorted(agreeing([tuple(w.values()) for w in ws])) for ws in batch.column("windows").to_pylist()]
+        columns = [batch.column("doc_id"), batch.column("item_id"), pa.array(found, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "found"])
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 5, threshold: float = 0.8, work_dir: str | None = None
 ) -> DataFrame:
@@ -182,18 +204,16 @@ def contaminated(
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
     hits = read(docs, "doc_id").mapInArrow(_windows(window, _bitmap(items)), _WINDOWS)
     shift = F.col("at") - F.col("item_at")
-    pairs = F.arrays_zip("item_slots", "slots")
     passages = (
         hits.join(bounded_broadcast(items), "hash")
         .groupBy(F.col("id").alias("doc_id"), "item_id", shift.alias("shift"))
-        # One row per window of the item at most, so these sets are as bounded as an item is.
-        .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        # A few rows per window of the item at most, so these sets are as bounded as an item is.
+        .agg(F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("windows"))
+        .select("doc_id", "item_id", "windows")
     )
-    distinct = lambda field: F.size(F.array_distinct(F.transform("pairs", lambda p: p[field])))
-    consistent = (distinct("item_slots") == F.size("pairs")) & (distinct("slots") == F.size("pairs"))
     share = F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.first("n_windows")
     return (
-        passages.where(consistent)
+        passages.mapInArrow(_settle, "doc_id long, item_id long, found array<long>")
         .join(bounded_broadcast(sizes), "item_id")
         .groupBy("doc_id", "item_id")
         .agg(share.alias("score"))
