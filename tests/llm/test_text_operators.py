@@ -196,6 +196,13 @@ def test_texts_without_letters_or_languages(spark):
     assert {r["lang_pred"] for r in language.identify(odd, untaught).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, "the house and the tree", "en") for i in range(3000)] + [(i, "das Haus und der Baum", "de") for i in range(3000, 3006)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=20)
+    assert model.languages == ["de", "en"]
+    assert language.even_shares({"a": 100, "b": 2, "c": 50}, 20) == {"a": 9, "b": 2, "c": 9}
+
+
 # --- benchmark leaks ---------------------------------------------------------------------------------------------
 
 QUESTION = "A train leaves the town of Ulm at 9 km per hour. How long does Ada wait when it is 9 km away?"

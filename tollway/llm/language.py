@@ -122,17 +122,29 @@ def _token_counts(batches):
             yield pa.RecordBatch.from_arrays(columns, ["lang", "kind", "token", "n"])
 
 
+def even_shares(sizes: dict[str, int], total: int) -> dict[str, float]:
+    """``total`` dealt evenly over ``sizes``; what the small ones can't take goes to the others."""
+    shares, left = {}, float(total)
+    for i, (name, size) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        shares[name] = min(size, left / (len(sizes) - i))
+        left -= shares[name]
+    return shares
+
+
 def train(docs: DataFrame, max_documents: int = 20_000, max_tokens: int = 30_000) -> LanguageModel:
     """Learn from the texts and languages of ``docs``, without the held-out third.
 
     At most about ``max_documents`` labelled documents are read, picked by a hash of
-    ``doc_id``, and each language keeps its ``max_tokens`` most frequent words and
+    ``doc_id``. Languages share them evenly, and those with fewer are read whole. Each language keeps its ``max_tokens`` most frequent words and
     n-grams of each length; both bound the model, which the driver holds.
     """
     labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL").where(~held_out(F.col("doc_id")))
-    share = min(1.0, max_documents / max(1, labelled.count()))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # the model has a column for each
+    if sum(sizes.values()) > max_documents:
+        rates = [(lang, n / sizes[lang]) for lang, n in even_shares(sizes, max_documents).items()]
+        rates = docs.sparkSession.createDataFrame(rates, labelled.select("lang", F.lit(1.0).alias("rate")).schema)
+        draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
+        labelled = labelled.join(F.broadcast(rates), "lang").where(draw < F.col("rate"))
     counted = (
         labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
         .mapInArrow(_token_counts, "lang string, kind int, token string, n long")
