@@ -1,7 +1,7 @@
 """Each operator over the corpus tables of a folder, as functions of ``(spark, tables_dir)``.
 
 ``tables_dir`` holds one Parquet file or folder per table: ``documents``,
-``embeddings``, ``pages``, ``benchmark`` and ``conversations``.
+``embeddings``, ``pages``, ``benchmark``, ``labels`` and ``conversations``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollway.llm import chat, decontamination, language, licenses, mixing, simhash, token_files, vector_search, warc
+from tollway.llm import (
+    chat,
+    decontamination,
+    embedding_dedup,
+    language,
+    licenses,
+    manifest,
+    mixing,
+    simhash,
+    token_files,
+    vector_search,
+    warc,
+)
+from tollway.llm import filter_audit as filters
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -70,3 +83,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes in every order, by language."""
+    return filters.audit_filters(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof of every document, checked after about a fifth of the texts lost their capitals."""
+    docs = read(spark, tables_dir, "documents")
+    hit = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return manifest.prove_rows(docs, changed=F.when(hit, manifest.lowered(F.col("text"))).otherwise(F.col("text")))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group and number of links of every vector."""
+    return embedding_dedup.similar_vectors(read(spark, tables_dir, "embeddings"), threshold=0.95)
