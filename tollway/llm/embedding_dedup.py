@@ -5,10 +5,11 @@ coordinate axis that it then lies closest to. A bucket joins several such hashes
 Vectors at a small angle mostly share a bucket; those that just miss it are caught
 by probing: each vector also stands in the next likeliest buckets of every table.
 
-Only buckets with several vectors are looked into. Every pair there is verified by
-its true cosine, so hashing can miss a link but never makes one up. A crowded bucket
-is cut into parts, and each pair of parts is a piece of work of its own. Equal
-vectors are one node, however many there are.
+Chance also brings unlike vectors together, so the vectors of a bucket are first
+compared by short sketches, and only those with a likely partner go on. Every pair
+of these is verified by its true cosine, so hashing can miss a link but never makes
+one up. A crowded bucket is cut into parts, and each pair of parts is a piece of work
+of its own. Equal vectors are one node, however many there are.
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ TABLES, AXES, PROBES = 8, 3, 3
 NEAR_AXES = 4
 #: Vectors of a bucket in one part; a task compares two parts at a time.
 PART_ROWS = 1024
-SMALL_GROUP = 8
 #: Vectors hashed at a time, few enough to stay in a processor's cache.
 HASH_ROWS = 512
 SEED = 11
+#: Bits of a sketch: on which side of random planes a vector lies. Two vectors differ in as many as their angle says;
+#: pairs are passed on up to ``SLACK`` deviations above that, which drops one true pair in millions at most.
+SKETCH_BITS, SLACK = 128, 6
 
 
 def hadamard(x: np.ndarray) -> None:
@@ -57,6 +60,11 @@ class CrossPolytope:
         near = range(min(NEAR_AXES, self._width))
         self._picks = [p for p in product(near, repeat=axes) if sum(p) < NEAR_AXES]
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The sketch of each row, as two 64-bit numbers."""
+        planes = np.random.default_rng([SEED, self._length, SKETCH_BITS]).normal(size=(self._length, SKETCH_BITS))
+        return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """For each row its buckets in every table, the likeliest first."""
         padded = np.zeros((self._width, len(vectors)), np.float32)
@@ -101,18 +109,22 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _hash(batches):
-    """Task function: the bucket keys of each vector."""
+    """Task function: the bucket keys and the sketch of each vector."""
     known: dict[int, CrossPolytope] = {}
     for batch in batches:
         keys: list = [None] * batch.num_rows
+        sketch = np.zeros((batch.num_rows, SKETCH_BITS // 64), np.int64)
         for rows, matrix in _matrices(batch.column("embedding")):
             hasher = known.setdefault(matrix.shape[1], CrossPolytope(matrix.shape[1]))
             for at in range(0, len(rows), HASH_ROWS):
-                found = hasher.keys(_unit(matrix[at : at + HASH_ROWS])).view(np.int64)
+                unit = _unit(matrix[at : at + HASH_ROWS])
+                sketch[rows[at : at + HASH_ROWS]] = hasher.sketches(unit)
+                found = hasher.keys(unit).view(np.int64)
                 for row, own in zip(rows[at : at + HASH_ROWS], found, strict=True):
                     keys[row] = np.unique(own)
         columns = [batch.column("node"), batch.column("size"), batch.column("embedding"), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "size", "embedding", "keys"])
+        columns += map(pa.array, sketch.T)
+        yield pa.RecordBatch.from_arrays(columns, ["node", "size", "embedding", "keys", "sketch_a", "sketch_b"])
 
 
 def _met_before(left: list[np.ndarray], right: list[np.ndarray], key: int) -> np.ndarray:
@@ -150,14 +162,58 @@ def _joined(above: np.ndarray, below: np.ndarray) -> np.ndarray:
     return np.concatenate([above, below])
 
 
-def _promising(units: np.ndarray, group: np.ndarray, threshold: float) -> np.ndarray:
-    """For each row, whether its group may hold a link: small groups, most by far, are told by their few pairs at once."""
-    alive = np.bincount(group) > SMALL_GROUP
-    for shift in range(1, min(SMALL_GROUP, len(units))):
-        i = np.flatnonzero(group[shift:] == group[:-shift])
-        close = np.einsum("ij,ij->i", units[i], units[i + shift]) >= threshold - 1e-9
-        alive[group[i[close]]] = True
-    return alive[group]
+def _pieces(batches, columns):
+    """``((key, a, b), rows)`` of each piece of work, from rows sorted by it; ``columns`` reads those of a batch."""
+    held, work = None, None
+    for batch in batches:
+        ids = np.stack([batch.column(n).to_numpy() for n in ("key", "a", "b")], axis=1)
+        read = columns(batch)
+        first = np.ones(len(ids), bool)
+        first[1:] = (ids[1:] != ids[:-1]).any(axis=1)
+        starts = np.flatnonzero(first)
+        for start, end in zip(starts.tolist(), np.append(starts[1:], len(ids)).tolist(), strict=True):
+            rows = {n: c[start:end] for n, c in read.items()}
+            if work == tuple(ids[start]):
+                held = {n: _joined(held[n], rows[n]) for n in rows}
+                continue
+            if held is not None:
+                yield work, held
+            held, work = rows, tuple(ids[start])
+    if held is not None:
+        yield work, held
+
+
+def _with_partner(threshold: float):
+    """Task function: the rows of each piece of work that have a likely partner in it, by their sketches."""
+    share = np.arccos(threshold) / np.pi
+    limit = SKETCH_BITS * share + SLACK * np.sqrt(SKETCH_BITS * share * (1 - share))
+
+    def apart(rows: dict, i, j) -> np.ndarray:
+        return sum(np.bitwise_count((rows[s][i] ^ rows[s][j]).view(np.uint64)).astype(np.int16) for s in ("sketch_a", "sketch_b"))
+
+    def run(batches):
+        names = ("node", "part", "sketch_a", "sketch_b")
+        kept = []
+        for work, rows in _pieces(batches, lambda b: {n: b.column(n).to_numpy() for n in names}):
+            if len(rows["node"]) == 2:  # most pieces by far
+                good = [0, 1] if apart(rows, 0, 1) <= limit else []
+            else:
+                first, second = (np.flatnonzero(rows["part"] == p) for p in work[1:])
+                near = apart(rows, first[:, None], second[None, :]) <= limit
+                near &= first[:, None] != second[None, :]
+                good = np.union1d(first[near.any(axis=1)], second[near.any(axis=0)])
+            kept += ((*work, rows["node"][i], rows["part"][i]) for i in good)
+            if len(kept) > 1 << 16:
+                yield _places(kept)
+                kept = []
+        if kept:
+            yield _places(kept)
+
+    return run
+
+
+def _places(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.array(c, np.int64)) for c in zip(*rows, strict=True)], ["key", "a", "b", "node", "part"])
 
 
 def _compare(threshold: float):
@@ -191,28 +247,13 @@ def _compare(threshold: float):
         )
 
     def run(batches):
-        held, work = None, None
-        for batch in batches:
-            ids = np.stack([batch.column(n).to_numpy() for n in ("key", "a", "b")], axis=1)
-            columns = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in ("node", "part", "size", "keys")}
-            columns["unit"] = _units(batch.column("embedding"))
-            first = np.ones(len(ids), bool)
-            first[1:] = (ids[1:] != ids[:-1]).any(axis=1)
-            starts = np.flatnonzero(first)
-            ends = np.append(starts[1:], len(ids))
-            wanted = _promising(columns["unit"], np.cumsum(first), threshold)[starts]
-            # The first and the last one may go on in another batch.
-            wanted[:1] = wanted[-1:] = True
-            for start, end in zip(starts[wanted].tolist(), ends[wanted].tolist(), strict=True):
-                rows = {n: c[start:end] for n, c in columns.items()}
-                if work == tuple(ids[start]):
-                    held = {n: _joined(held[n], rows[n]) for n in rows}
-                    continue
-                if held is not None and (found := links(*work, held)) is not None:
-                    yield found
-                held, work = rows, tuple(ids[start])
-        if held is not None and (found := links(*work, held)) is not None:
-            yield found
+        def columns(batch):
+            found = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in ("node", "part", "size", "keys")}
+            return found | {"unit": _units(batch.column("embedding"))}
+
+        for work, rows in _pieces(batches, columns):
+            if (found := links(*work, rows)) is not None:
+                yield found
 
     return run
 
@@ -249,19 +290,23 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, work_dir: str |
     )
     classes = checkpoint_stage(classes, f"{work_dir}/classes")
     kind = classes.schema["embedding"].dataType.simpleString()
-    hashed = classes.select("node", "size", "embedding").mapInArrow(_hash, f"node long, size long, embedding {kind}, keys array<long>")
+    hashed = classes.select("node", "size", "embedding").mapInArrow(_hash, f"node long, size long, embedding {kind}, keys array<long>, sketch_a long, sketch_b long")
     hashed = checkpoint_stage(hashed, f"{work_dir}/hashed")
 
-    keyed = hashed.select("node", F.explode("keys").alias("key"))
+    sketch = ("sketch_a", "sketch_b")
+    keyed = hashed.select("node", *sketch, F.explode("keys").alias("key"))
     crowds = keyed.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     parts = F.ceil(F.col("crowd") / PART_ROWS)
     pieces = (
         keyed.join(crowds, "key")
-        .select("node", "key", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).alias("part"))
-        .select("node", "key", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with"))
-        .select("node", "key", "part", F.least("part", "with").alias("a"), F.greatest("part", "with").alias("b"))
+        .select("node", *sketch, "key", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).alias("part"))
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("with"))
+        .select("key", F.least("part", "with").alias("a"), F.greatest("part", "with").alias("b"), "node", "part", *sketch)
     )
-    work = pieces.join(hashed, "node").repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
+    in_order = lambda df: df.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
+    likely = in_order(pieces).mapInArrow(_with_partner(threshold), "key long, a long, b long, node long, part long")
+    likely = checkpoint_stage(likely, f"{work_dir}/likely")
+    work = in_order(likely.join(hashed.drop(*sketch), "node"))
     found = checkpoint_stage(work.mapInArrow(_compare(threshold), "node long, other long, links long"), f"{work_dir}/found")
 
     components = connected_components(found.select("node", "other"), f"{work_dir}/components")
