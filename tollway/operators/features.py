@@ -27,15 +27,13 @@ FEATURE_COLUMNS = (
 FEATURE_SORT = ("date", "segment_code", "hour", "vehicle_type")
 
 
-def yearly_features(hourly: DataFrame, day_types: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Extend hourly roll-up rows with year, month, weekday, segment code and day type.
+def calendar_features(hourly: DataFrame, day_types: DataFrame) -> DataFrame:
+    """Extend hourly roll-up rows with year, month, weekday and day type, but no segment code.
 
     The calendar joins after the roll-up, so it meets one row per segment-hour
     instead of one per reading.
     """
-    with_calendar = join_day_types(hourly, day_types)
-    coded = encode_segments(with_calendar, dictionary)
-    return coded.select(
+    return join_day_types(hourly, day_types).select(
         "date",
         "hour",
         "segment",
@@ -46,11 +44,16 @@ def yearly_features(hourly: DataFrame, day_types: DataFrame, dictionary: DataFra
         F.year("date").alias("year"),
         F.month("date").alias("month"),
         F.col("weekday").cast("int").alias("weekday"),
-        F.col("segment_code").cast("int").alias("segment_code"),
         F.col("day_type").cast("int").alias("day_type"),
     )
 
 
+def yearly_features(hourly: DataFrame, day_types: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Extend hourly roll-up rows with year, month, weekday, segment code and day type."""
+    coded = encode_segments(calendar_features(hourly, day_types), dictionary)
+    return coded.select(*FEATURE_COLUMNS)
+
+
 def sort_features(df: DataFrame) -> DataFrame:
     """Ascending order by date, segment code, hour and vehicle type."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in FEATURE_SORT])

@@ -6,10 +6,14 @@ and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tollway.model import holiday_model as hm
+from tollway.operators import forecast
 from tollway.operators import holidays as h
 from tollway.operators.cleaning import clean_readings
 from tollway.operators.encoding import segment_dictionary
@@ -18,6 +22,8 @@ from tollway.plans.yearly import yearly_features_frame
 from tollway.sources.sinks import checkpoint_stage, export_csv, new_run_dir, path_exists, plan_key, resume_or_store
 from tollway.sources.tables import Tables, require_columns
 
+logger = logging.getLogger(__name__)
+
 READING_INPUT = ["time", "start_station", "end_station", "vehicle_type", "speed", "volume"]
 
 
@@ -124,3 +130,21 @@ def holiday_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     calendar_part = h.calendar_holiday_readings(clean_readings(t.readings), t.holiday_days)
     return h.holiday_uplift(h.holiday_rollup(calendar_part), yearly_features_frame(spark, tables_dir))
+
+
+def forecast_holiday_speeds(spark: SparkSession, tables_dir: str, year: int = 2021, out_dir: str | None = None) -> DataFrame:
+    """The speed class to expect on every segment for each hour of the holidays of ``year`` and their eves.
+
+    Learns from the holidays observed so far. ``out_dir`` gets the accuracy on held-out rows
+    (``accuracy``), the model fitted on all rows (``model``) and the forecast (``forecast``).
+    """
+    out_dir = out_dir or new_run_dir(spark, "forecast_holiday_speeds")
+    t = Tables(spark, tables_dir)
+    rolled = h.holiday_rollup(h.holiday_readings(t.readings, t.holiday_days, t.eve_readings))
+    rows = checkpoint_stage(hm.learning_rows(rolled), f"{out_dir}/learning_rows")
+    accuracy = checkpoint_stage(hm.trial(rows), f"{out_dir}/accuracy")
+    logger.info("holiday speeds on held-out rows: %s", accuracy.first())
+    hm.fit(rows).write().overwrite().save(f"{out_dir}/model")
+    hours = forecast.holiday_hours(forecast.holidays_ahead(t.holiday_days, year), rows.select("segment").distinct())
+    scored = hm.predict(PipelineModel.load(f"{out_dir}/model"), hm.known_beforehand(hours))
+    return checkpoint_stage(scored.select("holiday", "date", "day_order", "hour", "segment", "prediction"), f"{out_dir}/forecast")

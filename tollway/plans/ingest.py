@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollway.operators import backfill
 from tollway.operators import ingest as ops
 from tollway.sources.archives import archive_records
 from tollway.sources.listings import (
@@ -230,3 +231,13 @@ def reconcile_archive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _stored_records(spark, tables_dir, "reconcile_archive_days")
     readable_days = ops.archive_inventory(t.archives, records).filter("readable")
     return ops.reconcile_days(ops.ingested_readings(records), t.readings, readable_days)
+
+
+def backfill_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The readings completed from the archives, stored by year and month below ``out_dir/readings``."""
+    out_dir = out_dir or new_run_dir(spark, "backfill_readings")
+    t = Tables(spark, tables_dir)
+    records = checkpoint_stage(archive_records(t.archives), f"{out_dir}/records")
+    archived = backfill.timed_readings(ops.ingested_readings(records))
+    completed = backfill.completed_readings(backfill.timed_readings(t.readings), archived)
+    return checkpoint_stage(completed, f"{out_dir}/readings", partition_by=("year", "month"))

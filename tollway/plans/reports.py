@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollway.operators import analytics, quality
+from tollway.operators import analytics, jams, quality, routes
 from tollway.operators.cleaning import clean_readings
 from tollway.operators.rollup import hourly_rollup
-from tollway.plans.yearly import yearly_features_frame
+from tollway.plans.yearly import calendar_features_frame
 from tollway.sources.sinks import new_run_dir, write_table
 from tollway.sources.tables import Tables
 
@@ -35,7 +35,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical hourly speed and volume per segment, vehicle type, day type and hour of day."""
-    return analytics.segment_hour_profile(yearly_features_frame(spark, tables_dir))
+    return analytics.segment_hour_profile(calendar_features_frame(spark, tables_dir))
 
 
 def daily_segment_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,18 @@ def top_congested_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak car hour per segment and day type."""
-    return analytics.peak_hours(yearly_features_frame(spark, tables_dir))
+    return analytics.peak_hours(calendar_features_frame(spark, tables_dir))
+
+
+def congestion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every traffic jam with its extent in time and along the roads."""
+    return jams.congestion_events(_hourly(spark, tables_dir, analytics.CAR), new_run_dir(spark, "congestion_events"))
+
+
+def gantry_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical car travel time between connected gantries, by day type and hour of day."""
+    minutes = routes.segment_minutes(segment_hour_profile(spark, tables_dir))
+    return routes.shortest_times(minutes, new_run_dir(spark, "gantry_travel_times"))
 
 
 def vehicle_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,12 +103,12 @@ def approx_active_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_type_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean car speed per segment on each day type."""
-    return analytics.day_type_speed(yearly_features_frame(spark, tables_dir))
+    return analytics.day_type_speed(calendar_features_frame(spark, tables_dir))
 
 
 def segment_speed_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Car hours per speed class for each segment and day type."""
-    return analytics.segment_speed_classes(yearly_features_frame(spark, tables_dir))
+    return analytics.segment_speed_classes(calendar_features_frame(spark, tables_dir))
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

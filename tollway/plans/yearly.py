@@ -16,7 +16,7 @@ from tollway.operators.calendars import date_day_types as _date_day_types
 from tollway.operators.cleaning import clean_readings as _clean_readings
 from tollway.operators.cleaning import rejected_readings as _rejected_readings
 from tollway.operators.encoding import segment_dictionary
-from tollway.operators.features import sort_features, table_shape
+from tollway.operators.features import calendar_features, sort_features, table_shape
 from tollway.operators.features import yearly_features as _yearly_features
 from tollway.operators.rollup import daily_segment_volume as _daily_segment_volume
 from tollway.operators.rollup import hourly_rollup as _hourly_rollup
@@ -152,3 +152,9 @@ def yearly_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         _hourly_rollup(_clean_readings(t.readings)), f"{new_run_dir(spark, 'hourly_rollup')}/hourly"
     )
     return _yearly_features(hourly, t.day_types, segment_dictionary(hourly))
+
+
+def calendar_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole-year features without segment codes: one pass over the readings, nothing stored."""
+    t = Tables(spark, tables_dir)
+    return calendar_features(_hourly_rollup(_clean_readings(t.readings)), t.day_types)
