@@ -69,3 +69,10 @@ def test_stopped_holiday_run_resumes_and_finished_one_starts_afresh(spark, odd_d
 )
 def test_holiday_reports(spark, tables_dir, name, sql):
     assert_matches_sql(getattr(holiday, name)(spark, tables_dir), tables_dir, sql)
+
+
+def test_stored_readings_are_read_for_holidays_only(spark, tables_dir):
+    got = holiday.stored_holiday_readings(spark, tables_dir)
+    assert_matches_sql(got, tables_dir, f"SELECT * FROM ({h.HOLIDAY_READINGS_SQL}) r WHERE source = 'calendar'")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()

@@ -7,6 +7,7 @@ import gzip
 import io
 import re
 import tarfile
+import tracemalloc
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -172,22 +173,39 @@ def test_reconcile_archive_days(spark, odd_dir):
     assert df.groupBy("date", "segment", "vehicle_type").count().filter("count > 1").count() == 0
 
 
-def test_landed_archive_files_read_like_the_table(spark, odd_dir, tmp_path):
-    from tollway.operators.ingest import ingested_readings
-    from tollway.sources.archives import archive_records, read_archive_files
-
-    con = duckdb.connect()
-    landing = tmp_path / "landing"
+def _land(tables_dir, landing):
+    """Write each archive of the table as a file."""
     landing.mkdir()
-    names = {}
-    for path, content in con.execute(f"SELECT path, content FROM '{odd_dir}/archives.parquet'").fetchall():
-        name = path.rsplit("/", 1)[-1]
-        (landing / name).write_bytes(content or b"")
-        names[name] = path
-    files = read_archive_files(spark, str(landing))
-    # Spark's file reader skips zero-length files, so an empty landed archive is not listed.
-    non_empty = sum(1 for n in names if (landing / n).stat().st_size > 0)
-    assert files.count() == non_empty
-    from_files = ingested_readings(archive_records(files)).drop("_path")
-    from_table = ingested_readings(archive_records(Tables(spark, odd_dir).archives)).drop("_path")
-    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+    rows = duckdb.connect().execute(f"SELECT path, content FROM '{tables_dir}/archives.parquet'").fetchall()
+    for path, content in rows:
+        (landing / path.rsplit("/", 1)[-1]).write_bytes(content or b"")
+
+
+def test_landed_archive_files_are_ingested_like_the_table(spark, tables_dir, tmp_path):
+    _land(tables_dir, tmp_path / "landing")
+    (tmp_path / "landing" / "M05A_20200101.tar.gz").write_bytes(b"")
+    (tmp_path / "landing" / "notes.txt").write_bytes(b"no archive")
+    run = ingest.ingest_landed_archives(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    table = ingest.ingest_archives(spark, tables_dir).filter("archive_date != DATE'2020-01-01'")
+    rows = run.readings.filter("archive_date != DATE'2020-01-01'")
+    assert rows.exceptAll(table).count() == 0 and table.exceptAll(rows).count() == 0
+    refused = ingest.stored_table(spark, f"{tmp_path}/out/quarantine/unreadable_archives").collect()
+    assert "empty" in {r["reason"] for r in refused if r["path"].endswith("M05A_20200101.tar.gz")}
+    again = ingest.ingest_landed_archives(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert again.records.count() == 0 and again.readings.count() == run.readings.count()
+
+
+def test_long_archives_are_read_in_pieces(tmp_path):
+    from tollway.sources import archives
+
+    line = b"2020/01/01 00:00,01F0005S,01F0061S,31,80.0,7\n"
+    with tarfile.open(tmp_path / "M05A_20200101.tar.gz", "w:gz", compresslevel=1) as tar:
+        info = tarfile.TarInfo("M05A/20200101/00/all.csv")
+        info.size = len(line) * 500_000
+        tar.addfile(info, io.BytesIO(line * 500_000))
+    with open(tmp_path / "M05A_20200101.tar.gz", "rb") as packed:
+        tracemalloc.start()
+        n = sum(r["kind"] == "line" for r in archives._records(packed.name, packed))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert n == 500_000 and peak < 8 << 20 < info.size

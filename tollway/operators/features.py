@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollway.operators.calendars import DAY_TYPE_LISTINGS_SQL, join_day_types
@@ -59,10 +59,13 @@ def sort_features(df: DataFrame) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in FEATURE_SORT])
 
 
-def table_shape(df: DataFrame, stage: str) -> DataFrame:
-    """One row: the stage name, its row count and its number of columns."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(stage).alias("stage"), "n_rows", F.lit(len(df.columns)).alias("n_columns")
+def table_shape(df: DataFrame, stage: str, n_columns: int | None = None, n_rows: Column | None = None) -> DataFrame:
+    """One row: the stage name, its row count and its number of columns.
+
+    ``n_rows`` sums up the count where ``df`` already holds it for groups of the stage's rows.
+    """
+    return df.agg((F.count(F.lit(1)) if n_rows is None else F.coalesce(n_rows, F.lit(0))).alias("n_rows")).select(
+        F.lit(stage).alias("stage"), "n_rows", F.lit(n_columns or len(df.columns)).alias("n_columns")
     )
 
 

@@ -18,6 +18,7 @@ from tollway.operators.cleaning import clean_readings, clean_sql
 from tollway.operators.encoding import encode_segments, segment_dictionary
 from tollway.operators.lookup import join_lookup
 from tollway.operators.rollup import total_volume
+from tollway.sources.sinks import checkpoint_stage
 
 # Eve extracts name the holiday they precede; the calendar's name for each.
 EVE_HOLIDAYS = {
@@ -101,9 +102,20 @@ def eve_holiday_readings(eve_readings: DataFrame, names: dict[str, str] | None =
     )
 
 
+def readings_of_holidays(readings: DataFrame, holiday_days: DataFrame) -> DataFrame:
+    """The raw readings whose time text begins with a holiday's date, told before any time is parsed.
+
+    Month and day may be written with one or two digits, so each date has up to four spellings.
+    """
+    spellings = F.array(*(F.date_format("date", f"yyyy/{month}/{day}") for month in ("MM", "M") for day in ("dd", "d")))
+    texts = select_holidays(holiday_days).select(F.explode(F.array_distinct(spellings)).alias("_day")).distinct()
+    dated = readings.withColumn("_day", F.substring_index(F.trim("time"), " ", 1))
+    return join_lookup(dated, texts, "_day", how="left_semi").drop("_day")
+
+
 def holiday_readings(readings: DataFrame, holiday_days: DataFrame, eve_readings: DataFrame) -> DataFrame:
     """Cleaned readings of the selected holidays and their eves, with ``abnormal`` from the calendar."""
-    calendar_part = calendar_holiday_readings(clean_readings(readings), holiday_days)
+    calendar_part = calendar_holiday_readings(clean_readings(readings_of_holidays(readings, holiday_days)), holiday_days)
     return calendar_part.unionByName(eve_holiday_readings(eve_readings), allowMissingColumns=True)
 
 
@@ -122,6 +134,14 @@ def holiday_rollup(tagged: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
     )
 
 
+def store_by_date(clean: DataFrame, path: str) -> DataFrame:
+    """Store cleaned readings in a folder per date and read them back.
+
+    A join of the stored table with a calendar reads only the dates that the calendar selects.
+    """
+    return checkpoint_stage(clean.repartition("date"), path, partition_by=("date",))
+
+
 def holiday_features(rolled: DataFrame, dictionary: DataFrame | None = None, extra_keys=()) -> DataFrame:
     """Add month, weekday and segment code (of this output's segments) to the holiday roll-up."""
     dictionary = segment_dictionary(rolled) if dictionary is None else dictionary

@@ -20,13 +20,15 @@ def total_volume(column: str = "volume") -> F.Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
 
 
-def hourly_rollup(clean: DataFrame) -> DataFrame:
+def hourly_rollup(clean: DataFrame, counted: bool = False) -> DataFrame:
     """Total volume and plain (unweighted) mean speed per date, hour, segment and vehicle type.
 
-    ``direction`` is a function of the segment and is carried as a key.
+    ``direction`` is a function of the segment and is carried as a key. With ``counted``, ``n_readings``
+    says how many cleaned readings each row sums up.
     """
+    counts = [F.count(F.lit(1)).alias("n_readings")] if counted else []
     return clean.groupBy(*HOURLY_KEYS).agg(
-        total_volume().alias("volume"), F.avg("speed").alias("speed")
+        total_volume().alias("volume"), F.avg("speed").alias("speed"), *counts
     )
 
 

@@ -18,7 +18,7 @@ from tollway.operators import holidays as h
 from tollway.operators.cleaning import clean_readings
 from tollway.operators.encoding import segment_dictionary
 from tollway.operators.features import sort_features
-from tollway.plans.yearly import yearly_features_frame
+from tollway.plans.yearly import calendar_features_frame
 from tollway.sources.sinks import checkpoint_stage, export_csv, new_run_dir, path_exists, plan_key, resume_or_store
 from tollway.sources.tables import Tables, require_columns
 
@@ -96,6 +96,17 @@ def holiday_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.holiday_readings(t.readings, t.holiday_days, t.eve_readings).select(*h.HOLIDAY_READING_COLUMNS)
 
 
+def stored_holiday_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The calendar's holiday readings out of a store of all cleaned readings by date.
+
+    The store (``out_dir/by_date``) is written once and serves later jobs too: each reads only the
+    dates it asks for.
+    """
+    t = Tables(spark, tables_dir)
+    stored = h.store_by_date(clean_readings(t.readings), f"{out_dir or new_run_dir(spark, 'readings_by_date')}/by_date")
+    return h.calendar_holiday_readings(stored, t.holiday_days).select(*h.HOLIDAY_READING_COLUMNS)
+
+
 def holiday_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the holiday job and return the stored features."""
     return _run(spark, tables_dir, out_dir).features.select(*h.HOLIDAY_FEATURE_COLUMNS)
@@ -108,28 +119,28 @@ def holiday_features_abnormal(spark: SparkSession, tables_dir: str, out_dir: str
     )
 
 
-def holiday_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The holiday features as a lazy DataFrame, without writing anything."""
+def holiday_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roll-up of holidays and their eves as a lazy DataFrame, without segment codes."""
     t = Tables(spark, tables_dir)
-    rolled = h.holiday_rollup(h.holiday_readings(t.readings, t.holiday_days, t.eve_readings))
-    return h.holiday_features(rolled)
+    return h.holiday_rollup(h.holiday_readings(t.readings, t.holiday_days, t.eve_readings))
 
 
 def holiday_eve_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Car traffic on each holiday against its eve, per segment."""
-    return h.holiday_eve_comparison(holiday_features_frame(spark, tables_dir))
+    return h.holiday_eve_comparison(holiday_hours(spark, tables_dir))
 
 
 def holiday_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Network-wide car profile of each holiday day by hour."""
-    return h.holiday_day_profile(holiday_features_frame(spark, tables_dir))
+    return h.holiday_day_profile(holiday_hours(spark, tables_dir))
 
 
 def holiday_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holiday car volume against working days, per segment and hour (eves not used)."""
     t = Tables(spark, tables_dir)
-    calendar_part = h.calendar_holiday_readings(clean_readings(t.readings), t.holiday_days)
-    return h.holiday_uplift(h.holiday_rollup(calendar_part), yearly_features_frame(spark, tables_dir))
+    readings = clean_readings(h.readings_of_holidays(t.readings, t.holiday_days))
+    calendar_part = h.calendar_holiday_readings(readings, t.holiday_days)
+    return h.holiday_uplift(h.holiday_rollup(calendar_part), calendar_features_frame(spark, tables_dir))
 
 
 def forecast_holiday_speeds(spark: SparkSession, tables_dir: str, year: int = 2021, out_dir: str | None = None) -> DataFrame:
@@ -140,8 +151,7 @@ def forecast_holiday_speeds(spark: SparkSession, tables_dir: str, year: int = 20
     """
     out_dir = out_dir or new_run_dir(spark, "forecast_holiday_speeds")
     t = Tables(spark, tables_dir)
-    rolled = h.holiday_rollup(h.holiday_readings(t.readings, t.holiday_days, t.eve_readings))
-    rows = checkpoint_stage(hm.learning_rows(rolled), f"{out_dir}/learning_rows")
+    rows = checkpoint_stage(hm.learning_rows(holiday_hours(spark, tables_dir)), f"{out_dir}/learning_rows")
     accuracy = checkpoint_stage(hm.trial(rows), f"{out_dir}/accuracy")
     logger.info("holiday speeds on held-out rows: %s", accuracy.first())
     hm.fit(rows).write().overwrite().save(f"{out_dir}/model")

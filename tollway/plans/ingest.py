@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tollway.operators import backfill
 from tollway.operators import ingest as ops
-from tollway.sources.archives import archive_records
+from tollway.sources.archives import archive_records, landed_records, list_archive_files
 from tollway.sources.listings import (
     archive_date,
     extract_links,
@@ -93,12 +93,12 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).filter("_row").drop("_row")
 
 
-def ingest_batch(spark: SparkSession, archives: DataFrame, out_dir: str, run_id: str) -> DataFrame:
+def ingest_batch(spark: SparkSession, archives: DataFrame, out_dir: str, run_id: str, expand=archive_records) -> DataFrame:
     """Expand ``archives`` and replace their rows in ``out_dir/readings``; quarantine the rest.
 
     Returns the stored records of this batch (archive, member and line records).
     """
-    records = checkpoint_stage(archive_records(archives), f"{out_dir}/records/run={run_id}")
+    records = checkpoint_stage(expand(archives), f"{out_dir}/records/run={run_id}")
     ids = records.filter(F.col("kind") == "archive").select(archive_id("path").alias("archive_id"))
     readings = ops.ingested_readings(records).withColumn("archive_id", archive_id(F.col("_path")))
     replace_archives(spark, readings.drop("_path"), ids, f"{out_dir}/readings", ["year", "month", "archive_id"])
@@ -117,7 +117,7 @@ def stored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored_table(spark, f"{out_dir}/readings").select(*ops.INGESTED_COLUMNS)
 
 
-def run_ingest(spark: SparkSession, archives: DataFrame, out_dir: str) -> IngestRun:
+def run_ingest(spark: SparkSession, archives: DataFrame, out_dir: str, expand=archive_records) -> IngestRun:
     """Expand archives into readings stored at ``out_dir/readings``.
 
     The readings are partitioned by year, month and archive; each run replaces
@@ -125,16 +125,16 @@ def run_ingest(spark: SparkSession, archives: DataFrame, out_dir: str) -> Ingest
     replaces its earlier rows. Unreadable archives, skipped members and
     rejected lines go to ``out_dir/quarantine``. ``out_dir/progress`` records
     every ingested archive (path, modification time, length); a rerun skips
-    those and ingests only new or re-landed archives.
+    those and ingests only new or re-landed archives. ``expand`` turns archives into records.
     """
-    require_columns(archives, ["path", "content"] + list(PROGRESS_KEYS[1:]), "archives")
+    require_columns(archives, [*PROGRESS_KEYS] + (["content"] if expand is archive_records else []), "archives")
     progress_path = f"{out_dir}/progress"
     pending = archives
     if path_exists(spark, progress_path):
         done = spark.read.parquet(progress_path).select(*PROGRESS_KEYS)
         pending = archives.join(done, list(PROGRESS_KEYS), "left_anti")
     run_id = new_run_dir(spark, "ingest").rsplit("/", 1)[-1]
-    records = ingest_batch(spark, pending, out_dir, run_id)
+    records = ingest_batch(spark, pending, out_dir, run_id, expand)
     pending.select(*PROGRESS_KEYS).write.mode("append").parquet(progress_path)
     return IngestRun(out_dir, records, stored_readings(spark, out_dir))
 
@@ -145,6 +145,14 @@ def ingest_archives(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return run_ingest(spark, Tables(spark, tables_dir).archives, out_dir).readings
 
 
+def ingest_landed_archives(spark: SparkSession, folder: str, out_dir: str) -> IngestRun:
+    """Ingest the archive files that landed in ``folder``, reading each file inside its task.
+
+    Files may be longer than a table cell can hold. Empty and damaged ones are quarantined.
+    """
+    return run_ingest(spark, list_archive_files(spark, folder), out_dir, expand=landed_records)
+
+
 def _stored_records(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     """Archive records stored once, so that the audits do not expand the archives again."""
     return checkpoint_stage(archive_records(Tables(spark, tables_dir).archives), f"{new_run_dir(spark, job)}/records")

@@ -14,16 +14,17 @@ from tollway.operators.cleaning import clean_readings
 from tollway.operators.encoding import segment_dictionary
 from tollway.sources.sinks import checkpoint_stage, new_run_dir
 from tollway.sources.tables import Tables, require_columns
-from tollway.plans.yearly import yearly_features_frame
+from tollway.plans.yearly import coded_features
 
 
-def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training rows as a lazy DataFrame."""
+def training_frame(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training rows as a lazy DataFrame; ``out_dir`` gets their segment codes as the table ``segment_codes``."""
     t = Tables(spark, tables_dir)
     require_columns(t.readings, ["time", "start_station", "end_station", "vehicle_type", "speed", "volume"], "readings")
     require_columns(t.day_types, ["date_start", "day_type"], "day_types")
     require_columns(t.climbs, ["segment", "climb"], "climbs")
-    return ops.training_table(yearly_features_frame(spark, tables_dir), t.climbs)
+    features, _ = coded_features(spark, tables_dir, out_dir or new_run_dir(spark, "training_rows"))
+    return ops.training_table(features, t.climbs)
 
 
 def training_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

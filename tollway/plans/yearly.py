@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollway.operators.calendars import calendar_conflicts as _calendar_conflicts
 from tollway.operators.calendars import calendar_days as _calendar_days
@@ -21,7 +22,7 @@ from tollway.operators.features import yearly_features as _yearly_features
 from tollway.operators.rollup import daily_segment_volume as _daily_segment_volume
 from tollway.operators.rollup import hourly_rollup as _hourly_rollup
 from tollway.operators.rollup import weighted_hourly_speed as _weighted_hourly_speed
-from tollway.sources.sinks import checkpoint_stage, export_csv, new_run_dir, write_table
+from tollway.sources.sinks import checkpoint_stage, export_csv, new_run_dir
 from tollway.sources.tables import Tables, require_columns
 
 
@@ -102,16 +103,17 @@ def run_yearly_job(
     require_columns(readings, ["time", "start_station", "end_station", "vehicle_type", "speed", "volume"], "readings")
     require_columns(day_types, ["date_start", "day_type"], "day_types")
     clean = _clean_readings(readings)
-    hourly = checkpoint_stage(_hourly_rollup(clean), f"{out_dir}/hourly")
+    # The roll-up counts the cleaned readings on its way, so they are cleaned once.
+    counted = checkpoint_stage(_hourly_rollup(clean, counted=True), f"{out_dir}/hourly")
+    hourly = counted.drop("n_readings")
     dictionary = checkpoint_stage(segment_dictionary(hourly), f"{out_dir}/segment_codes")
     features = sort_features(_yearly_features(hourly, day_types, dictionary))
-    write_table(features, f"{out_dir}/features")
-    export_csv(features, f"{out_dir}/features_csv")
-    stored = spark.read.schema(features.schema).parquet(f"{out_dir}/features")
+    stored = checkpoint_stage(features, f"{out_dir}/features")
+    export_csv(sort_features(stored), f"{out_dir}/features_csv")
     shapes = (
         table_shape(readings, "readings")
         .unionByName(table_shape(day_types, "day_types"))
-        .unionByName(table_shape(clean, "clean_readings"))
+        .unionByName(table_shape(counted, "clean_readings", len(clean.columns), F.sum("n_readings")))
         .unionByName(table_shape(hourly, "hourly_rollup"))
         .unionByName(table_shape(stored, "yearly_features"))
     )
@@ -147,11 +149,15 @@ def yearly_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint folder), so the segment dictionary and the features both read
     it instead of recomputing it from the readings.
     """
+    return coded_features(spark, tables_dir, new_run_dir(spark, "hourly_rollup"))[0]
+
+
+def coded_features(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The whole-year features and the segment dictionary they are coded with, which is stored below ``out_dir``."""
     t = Tables(spark, tables_dir)
-    hourly = checkpoint_stage(
-        _hourly_rollup(_clean_readings(t.readings)), f"{new_run_dir(spark, 'hourly_rollup')}/hourly"
-    )
-    return _yearly_features(hourly, t.day_types, segment_dictionary(hourly))
+    hourly = checkpoint_stage(_hourly_rollup(_clean_readings(t.readings)), f"{out_dir}/hourly")
+    dictionary = checkpoint_stage(segment_dictionary(hourly), f"{out_dir}/segment_codes")
+    return _yearly_features(hourly, t.day_types, dictionary), dictionary
 
 
 def calendar_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,18 +9,27 @@ validating and typing them happens afterwards in Spark expressions.
 
 An archive is checked in full before any of its lines is emitted, so a cut
 archive yields no rows at all.
+
+Archives come as a table with their content, or as files in a folder. Files are
+listed by the driver and read by the tasks piece by piece, however long they are.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
+import re
 import tarfile
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
+from fnmatch import fnmatchcase
+from itertools import chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,16 +50,17 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+#: Tasks that expand files; with more files, each takes several.
+MAX_FILE_TASKS = 10_000
 _BATCH_ROWS = 8192
 _CHUNK = 1 << 20
 
 
 class _Gunzip(io.RawIOBase):
-    """A readable stream of the decompressed bytes of an in-memory gzip file."""
+    """A readable stream of the decompressed bytes of a gzip stream."""
 
-    def __init__(self, data: bytes):
-        self._view = memoryview(data)
-        self._pos = 0
+    def __init__(self, packed: BinaryIO):
+        self._packed = packed
         self._z = zlib.decompressobj(wbits=31)
         self._pending = b""
 
@@ -58,10 +68,12 @@ class _Gunzip(io.RawIOBase):
         return True
 
     def readinto(self, buffer) -> int:
-        while not self._pending and not self._z.eof and self._pos < len(self._view):
-            chunk = self._view[self._pos : self._pos + _CHUNK]
-            self._pos += len(chunk)
-            self._pending = self._z.decompress(chunk)
+        while not self._pending and not self._z.eof:
+            # What is still packed comes before new bytes, and no step unpacks more than a chunk.
+            packed = self._z.unconsumed_tail or self._packed.read(_CHUNK)
+            if not packed:
+                break
+            self._pending = self._z.decompress(packed, _CHUNK)
         n = min(len(buffer), len(self._pending))
         buffer[:n] = self._pending[:n]
         self._pending = self._pending[n:]
@@ -90,11 +102,12 @@ def member_checks(name: str, is_file: bool, day: str | None) -> tuple[bool, bool
     return is_csv, safe, in_day
 
 
-def _check(content: bytes) -> str | None:
-    """None when ``content`` is a complete gzip-compressed tar, else the reason it is not."""
-    if not content:
+def _check(packed: BinaryIO) -> str | None:
+    """None when ``packed`` is a complete gzip-compressed tar, else the reason it is not."""
+    if not packed.read(1):
         return "empty"
-    stream = _Gunzip(content)
+    packed.seek(0)
+    stream = _Gunzip(packed)
     try:
         with tarfile.open(fileobj=stream, mode="r|") as tar:
             for _ in tar:
@@ -106,23 +119,23 @@ def _check(content: bytes) -> str | None:
     return None
 
 
-def _records(path: str, content: bytes) -> Iterator[dict]:
-    error = _check(content)
+def _records(path: str, packed: BinaryIO) -> Iterator[dict]:
+    error = _check(packed)
     yield {"kind": "archive", "path": path, "error": error}
     if error is not None:
         return
     day = _day_of(path)
-    with tarfile.open(fileobj=_Gunzip(content), mode="r|") as tar:
+    packed.seek(0)
+    with tarfile.open(fileobj=_Gunzip(packed), mode="r|") as tar:
         for info in tar:
             is_csv, safe, in_day = member_checks(info.name, info.isfile(), day)
             read = is_csv and safe and in_day
             n_lines = None
             if read:
                 handle = tar.extractfile(info)
-                text = handle.read().decode("utf-8", errors="replace") if handle else ""
                 n_lines = 0
-                for number, line in enumerate(text.split("\n"), start=1):
-                    line = line.rstrip("\r")
+                for number, raw in enumerate(handle or (), start=1):
+                    line = raw.removesuffix(b"\n").decode("utf-8", errors="replace").rstrip("\r")
                     if not line.strip():
                         continue
                     n_lines += 1
@@ -170,15 +183,20 @@ def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            content = contents[i].as_py() or b""
-            buffer = []
-            for record in _records(path, content):
-                buffer.append(record)
-                if len(buffer) >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(buffer, schema=_ARROW_SCHEMA)
-                    buffer = []
-            if buffer:
-                yield pa.RecordBatch.from_pylist(buffer, schema=_ARROW_SCHEMA)
+            yield from _batches(_records(path, io.BytesIO(contents[i].as_py() or b"")))
+
+
+def expand_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: the same records from the files that the column ``path`` names."""
+    for path in chain.from_iterable(batch.column("path").to_pylist() for batch in batches):
+        system, inner = fs.FileSystem.from_uri(path)
+        with system.open_input_file(inner) as packed:
+            yield from _batches(_records(path, packed))
+
+
+def _batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while buffer := list(islice(records, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(buffer, schema=_ARROW_SCHEMA)
 
 
 def archive_records(archives: DataFrame) -> DataFrame:
@@ -196,16 +214,23 @@ def archive_records(archives: DataFrame) -> DataFrame:
     return spread.select("path", "content").mapInArrow(expand_archives, RECORD_SCHEMA)
 
 
-def read_archive_files(spark, path: str, pattern: str = "*.tar.gz") -> DataFrame:
-    """Landed archive files as ``(path, modification_time, length, content)``; one file per task.
-
-    Spark's file reader skips zero-length files, so an empty landed archive
-    does not appear here (and is not quarantined as unreadable).
-    """
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
-    )
+def list_archive_files(spark: SparkSession, folder: str, pattern: str = "*.tar.gz") -> DataFrame:
+    """``(path, modification_time, length)`` of every file below ``folder`` whose name matches, empty ones too."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    rows = []
+    while found.hasNext():
+        status = found.next()
+        if fnmatchcase(status.getPath().getName(), pattern):
+            # Hadoop writes local paths as file:/..., other libraries read file:///...
+            path = re.sub("^file:/+", "file:///", status.getPath().toString())
+            changed = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None)
+            rows.append((path, changed, status.getLen()))
+    return spark.createDataFrame(rows, "path string, modification_time timestamp_ntz, length bigint")
+
+
+def landed_records(files: DataFrame) -> DataFrame:
+    """``archive_records`` of the files in ``path``; each file is opened by the task that expands it."""
+    n = max(1, min(files.count(), MAX_FILE_TASKS))
+    return files.select("path").distinct().repartition(n).mapInArrow(expand_files, RECORD_SCHEMA)
