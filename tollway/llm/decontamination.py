@@ -8,7 +8,9 @@ A document holds an item when it has at least ``threshold`` of the item's window
 ``window`` words, in any reading, whose placeholders agree. Within a passage, one
 value of the item stands for one value of the document. Where a name or unit stands
 for several, only windows with the most frequent one count. A number that stands for
-several makes another question, so no window with that number counts.
+several makes another question, so no window with that number counts. Windows with
+fewer than two plain words say little as templates and many tables of numbers would
+share them, so these are compared word for word.
 
 Windows meet in a hash join. Most windows of a corpus are in no benchmark, so
 tasks hold their hashes against a bitmap of fixed size first and pass on only those
@@ -36,6 +38,8 @@ _EMPTY, _NUMERIC, _CAPITAL, _MEASURE, _ENDS = 1, 2, 4, 8, 16
 #: Size of the bitmap that screens windows; 2 MB whatever the size of the benchmark.
 BITMAP_BITS = 1 << 24
 MAX_MEMO = 400_000
+#: Plain words that a window needs to be compared as a template.
+MIN_PLAIN = 2
 _WINDOWS = "id long, at long, hash long, slots array<long>"
 
 
@@ -62,8 +66,8 @@ class Templates:
         self._hash.append(xxhash.xxh64_intdigest(low))
         self._flag.append(flag)
 
-    def words(self, texts: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """For each word of the texts the number of its text, and for each reading its template hash and hidden value.
+    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """For each word of the texts the number of its text, its own hash, and for each reading its template hash and hidden value.
 
         The value is 0 where no placeholder hides the word, odd for numbers and even for names and units.
         """
@@ -97,7 +101,7 @@ class Templates:
         for name in (capital & ~start, capital, np.zeros(len(own), bool)):
             form = np.select([numeric, unit, name], [NUMBER, UNIT, NAME], own)
             readings.append((form, np.where(numeric | unit | name, value, np.uint64(0))))
-        return owner, readings
+        return owner, own, readings
 
 
 def _windows(window: int, screen: np.ndarray | None):
@@ -105,7 +109,8 @@ def _windows(window: int, screen: np.ndarray | None):
     mix = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(window)], np.uint64)
 
     def found(templates: Templates, ids: np.ndarray, texts: list[str]):
-        owner, readings = templates.words(texts)
+        owner, own, readings = templates.words(texts)
+        yield from short(ids, owner, own)
         n = len(owner) - window + 1
         if n <= 0:
             return
@@ -116,19 +121,33 @@ def _windows(window: int, screen: np.ndarray | None):
             changed = np.concatenate([[0], np.cumsum(form != usual)])
             at = np.flatnonzero(inside if form is usual else inside & (changed[window:] > changed[:n]))
             if len(at):
-                yield rows(ids, owner, form, hidden, at)
-
-    def rows(ids: np.ndarray, owner: np.ndarray, form: np.ndarray, hidden: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+                yield rows(ids, owner, own, form, hidden, at)
+
+    def short(ids: np.ndarray, owner: np.ndarray, own: np.ndarray):
+        """A text with fewer words than a window is one window, which only the same words match."""
+        counts = np.bincount(owner, minlength=len(ids))
+        for size in range(1, window):
+            texts = np.flatnonzero(counts == size)
+            if len(texts):
+                at = np.searchsorted(owner, texts)
+                yield rows(ids, owner, own, own, np.zeros(len(own), np.uint64), at, size)
+
+    def rows(
+        ids: np.ndarray, owner: np.ndarray, own: np.ndarray, form: np.ndarray, hidden: np.ndarray, at: np.ndarray, size: int = window
+    ) -> pa.RecordBatch:
+        held = np.concatenate([[0], np.cumsum(hidden != 0)])
+        literal = held[at + size] - held[at] > size - MIN_PLAIN
         whole = np.zeros(len(at), np.uint64)
-        for i in range(window):
-            whole += form[at + i] * mix[i]
+        for i in range(size):
+            whole += np.where(literal, own[at + i], form[at + i]) * mix[i]
             whole ^= whole >> np.uint64(29)
         if screen is not None:
             place = whole % np.uint64(BITMAP_BITS)
             keep = screen[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-            at, whole = at[keep], whole[keep]
+            at, whole, literal = at[keep], whole[keep], literal[keep]
         first = np.searchsorted(owner, owner[at])
-        slots = hidden[at[:, None] + np.arange(window)] if len(at) else np.zeros((0, window), np.uint64)
+        slots = hidden[at[:, None] + np.arange(size)] if len(at) else np.zeros((0, size), np.uint64)
+        slots[literal] = 0
         ends = np.concatenate([[0], np.cumsum((slots != 0).sum(axis=1))])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slots[slots != 0].view(np.int64)))
         columns = [pa.array(ids[owner[at]]), pa.array(at - first), pa.array(whole.view(np.int64)), lists]
@@ -191,12 +210,13 @@ def contaminated(
     """``(doc_id, item_id, score)``: the benchmark items a document holds, with the share of their windows found.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
-    other columns are not read. Null texts hold nothing. An item of fewer words than a
-    window is too short to tell from chance and is never found. Rows that repeat an id
+    other columns are not read. Null texts hold nothing, and rows without an id
+    are left out. An item of fewer words than a window is too short to tell from chance
+    within a text, so it is found only where it is the whole text. Rows that repeat an id
     are taken as one text in several parts.
     """
     work_dir = work_dir or new_run_dir(docs.sparkSession, "contaminated")
-    read = lambda df, name: df.where("text IS NOT NULL").select(
+    read = lambda df, name: df.where(F.col("text").isNotNull() & F.col(name).isNotNull()).select(
         F.col(name).cast("long").alias("id"), F.col("text").cast("string")
     )
     items = read(benchmark, "item_id").mapInArrow(_windows(window, None), _WINDOWS).distinct()
