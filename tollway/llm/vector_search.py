@@ -22,8 +22,10 @@ from tollway.sources.sinks import checkpoint_stage, new_run_dir
 SEGMENTS = (4, 16)
 #: Query vectors held by each task at a time, and rows compared with them at a time.
 QUERY_BLOCK, ROW_BLOCK = 4096, 1024
-#: Components are held within this range, which keeps every product of up to 2**11 components in a long.
-LARGEST = 1 << 26
+#: Whole numbers below this are exact as doubles.
+EXACT = float(1 << 53)
+#: Scores beyond the range of a long are set to its ends; the lowest number stands for no score.
+NONE, LOWEST, HIGHEST = -(1 << 63), 1 - (1 << 63), (1 << 63) - 1
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -31,14 +33,15 @@ def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, v)`` with ``v`` the components times ``scale``, rounded down.
 
     Vectors that are null or empty, or hold null, NaN or infinite components, are
-    left out. Components beyond plus or minus 2**26 are set to that limit.
+    left out, as are those with a null ``vec_id``. Doubles hold these whole numbers
+    exactly, however large they are.
     """
-    whole = F.transform(
-        F.col("embedding").cast("array<double>"),
-        lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x * scale))).cast("int"),
-    )
+    # Beyond 2**52 every double is whole already, and too large for the function that rounds down.
+    down = lambda x: F.when(F.abs(x) < EXACT / 2, F.floor(x).cast("double")).otherwise(x)
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: down(x * scale))
     fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0)).where(fit).select(
+    some = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0)
+    return vectors.where(some).where(fit).select(
         F.col("vec_id").cast("long"), whole.alias("v")
     )
 
@@ -59,19 +62,30 @@ def products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.n
     return np.einsum("ij,ij->i", a[i], b[j])
 
 
+def scores(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Exact ``products`` as whole numbers; where doubles can't hold them, Python's own numbers do."""
+    found = products(a, b, i, j)
+    large = np.linalg.norm(a, axis=1)[i] * np.linalg.norm(b, axis=1)[j] >= EXACT
+    whole = np.where(large, 0, found).astype(np.int64)
+    for n in np.flatnonzero(large).tolist():
+        total = sum(int(x) * int(y) for x, y in zip(a[i[n]].tolist(), b[j[n]].tolist(), strict=True))
+        whole[n] = min(max(total, LOWEST), HIGHEST)
+    return whole
+
+
 class TopProducts:
     """The ``k`` best rows so far for each vector of a block of queries of one length."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self._ids, self._vectors, self._k = ids, vectors.astype(np.float64), k
         self._coarse = [summaries(self._vectors, s) for s in SEGMENTS]
-        self._score = np.full((len(ids), k), -np.inf)
+        self._score = np.full((len(ids), k), NONE)
         self._row = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         vectors = vectors.astype(np.float64)
-        worst = self._score[:, -1]
-        # A little slack covers the rounding of the bounds; products of whole numbers are exact.
+        worst = np.where(self._score[:, -1] == NONE, -np.inf, self._score[:, -1])
+        # A little slack covers the rounding of the bounds.
         slack = 1e-9 * np.linalg.norm(self._vectors, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0) + 1e-6
         alive = self._coarse[0] @ summaries(vectors, SEGMENTS[0]).T >= (worst - slack)[:, None]
         q, r = np.nonzero(alive & (self._ids[:, None] != ids[None, :]))
@@ -79,15 +93,15 @@ class TopProducts:
             bound = products(held, summaries(vectors, segments), q, r)
             keep = bound >= (worst - slack)[q]
             q, r = q[keep], r[keep]
-        score = products(self._vectors, vectors, q, r)
-        keep = score >= worst[q]
+        score = scores(self._vectors, vectors, q, r)
+        keep = score >= self._score[q, -1]
         q, r, score = q[keep], r[keep], score[keep]
         touched = np.unique(q)
         known = np.repeat(touched, self._k)
         q = np.concatenate([known, q])
         score = np.concatenate([self._score[touched].ravel(), score])
         row = np.concatenate([self._row[touched].ravel(), ids[r]])
-        order = np.lexsort((row, -score, q))
+        order = np.lexsort((row, ~score, q))
         q, score, row = q[order], score[order], row[order]
         first = np.searchsorted(q, touched)
         best = first[:, None] + np.arange(self._k)
@@ -95,8 +109,8 @@ class TopProducts:
 
     def rows(self):
         """``(query_id, vec_id, score)`` arrays of what was found."""
-        found = np.isfinite(self._score)
-        return np.repeat(self._ids, found.sum(axis=1)), self._row[found], self._score[found].astype(np.int64)
+        found = self._score != NONE
+        return np.repeat(self._ids, found.sum(axis=1)), self._row[found], self._score[found]
 
 
 def _blocks(ids: np.ndarray, vectors: pa.Array):
