@@ -109,17 +109,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     repeated page holds a payload, each of its records does. An empty table gives no
     archives.
     """
-    pages = pages.select(
-        F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
-    )
-    digests = pages.select("page_id", F.unhex(F.sha1("html")).alias("digest"))
+    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.unhex(F.sha1(html)).alias("digest"))
+    digests = pages.select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
     again = firsts.where("first != last").select("digest", "first")
-    revisits = digests.join(again, "digest").where("page_id != first").select("page_id", "first").distinct()
-    # Pages meet their reference by page_id, so a payload that many pages share is spread over all tasks.
-    rows = pages.join(revisits, "page_id", "left").select("page_id", "url", F.encode("html", "utf-8").alias("html"), "first")
+    revisits = digests.join(again, "digest").where("page_id != first").distinct()
+    # Pages meet their reference by page_id and payload, so a payload that many pages share is spread over all tasks.
+    rows = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", F.encode("html", "utf-8").alias("html"), "first")
     return checkpoint_stage(rows.mapInArrow(_write_files(folder), "path string, n_records long"), f"{folder}/manifest")
 
 
@@ -127,8 +124,9 @@ def frames(stream):
     """``(offset, data)`` of each frame of an archive; data is an exception where a frame can't be decoded.
 
     A leading skippable frame with the dictionary magic is loaded first; it may be
-    compressed itself. Later skippable frames are passed over. After a frame that
-    can't be decoded nothing more of the file can be trusted, so reading stops there.
+    compressed itself. Later skippable frames are passed over. A record too long to hold
+    is passed over with an exception in its place. After a frame that can't be decoded
+    nothing more of the file can be trusted, so reading stops there.
     """
     held, at = b"", 0
 
@@ -158,18 +156,19 @@ def frames(stream):
             while True:
                 parts.append(reader.decompress(held))
                 total += len(parts[-1])
+                if total > MAX_BLOCK_BYTES:
+                    parts.clear()
                 at += len(held) - len(reader.unused_data)
                 held = reader.unused_data
                 if reader.eof:
                     break
-                if total > MAX_BLOCK_BYTES:
-                    raise ValueError(f"record is longer than {MAX_BLOCK_BYTES} bytes")
                 if not need(1):
                     raise ValueError("frame is cut short")
         except (zstandard.ZstdError, ValueError) as error:
             yield start, error
             return
-        yield start, b"".join(parts)
+        too_long = ValueError(f"record is longer than {MAX_BLOCK_BYTES} bytes")
+        yield start, too_long if total > MAX_BLOCK_BYTES else b"".join(parts)
 
 
 def read_record(data: bytes) -> dict:
