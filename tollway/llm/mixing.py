@@ -16,7 +16,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollway.llm.text import WORD_PATTERN
@@ -95,6 +95,12 @@ def _rows(rows: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "size", "part", "chance"])
 
 
+def _row_of(docs: DataFrame) -> Column:
+    """What the mix knows of a document: ``doc_id``, ``source`` and ``size``, its number of words."""
+    size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return F.struct(docs["doc_id"].cast("long").alias("doc_id"), docs["source"].cast("string").alias("source"), size.alias("size"))
+
+
 def _uniform(seed: int, *columns: str):
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
@@ -106,7 +112,7 @@ def mix_sources(
     seed: int = 7,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """``(doc_id, size, source_size, target, copies)``, one row for each row of ``docs``.
+    """``(doc_id, source, size, source_size, target, copies)``, one row for each row of ``docs``.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are not read.
     ``size`` is the number of words, 0 for a null text. Null is a source of its own.
@@ -115,10 +121,7 @@ def mix_sources(
     ``doc_id`` and ``seed`` alone, so a rerun gives the same mix.
     """
     work_dir = work_dir or new_run_dir(docs.sparkSession, "mix_sources")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = checkpoint_stage(
-        docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")), f"{work_dir}/sizes"
-    )
+    sizes = checkpoint_stage(docs.select("doc_id", "source", "text").select(_row_of(docs).alias("row")).select("row.*"), f"{work_dir}/sizes")
     targets = checkpoint_stage(source_targets(sizes, weights, max_repeat), f"{work_dir}/targets")
     share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     shares = targets.select(F.col("source").alias("of"), "source_size", "target", share.alias("share"))
@@ -159,6 +162,7 @@ def mix_sources(
         .join(extra, "row", "left")
         .select(
             "doc_id",
+            "source",
             "size",
             "source_size",
             "target",
@@ -168,7 +172,19 @@ def mix_sources(
 
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each document as often as the mix takes it, under one ``doc_id``; ``options`` as in ``mix_sources``."""
-    copies = mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = copies.select("doc_id", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(taken.select("doc_id"), "doc_id").select(*docs.columns)
+    """``docs`` with each row as often as the mix takes it, under one ``doc_id``; ``options`` as in ``mix_sources``.
+
+    Rows alike in ``doc_id``, source and size share out the copies drawn for them, one draw each.
+    """
+    row = F.struct("doc_id", "source", "size").alias("_row")  # equal also where a part is null
+    drawn = mix_sources(docs, **options).groupBy(row).agg(F.sort_array(F.collect_list("copies")).alias("_copies"))
+    # Repeated rows are numbered where the join has put them, so texts move once.
+    nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return (
+        docs.select("*", _row_of(docs).alias("_row"))
+        .join(drawn.where(F.element_at("_copies", -1) > 0), "_row")
+        .withColumn("_times", F.element_at("_copies", nth).cast("int"))
+        .where("_times > 0")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .select(*docs.columns)
+    )
