@@ -38,22 +38,58 @@ NOTICES = {
     "licensed under the mozilla public license version 2.0": "mpl-2",
     "this work is licensed under a creative commons attribution 4.0 international license": "cc-by",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    # The openings of license texts, and the headers that they ask files to carry.
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "permission to use copy modify and/or distribute this software for any purpose": "isc",
+    "everyone is permitted to copy and distribute verbatim copies of this license document": "gpl",
+    "redistribute it and/or modify it under the terms of the gnu general public license": "gpl",
+    "redistribute it and/or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "redistribute it and/or modify it under the terms of the gnu affero general public license": "agpl",
+    "subject to the terms of the mozilla public license v 2.0": "mpl-2",
+    # Identifiers in source files.
+    "spdx license identifier mit": "mit",
+    "spdx license identifier isc": "isc",
+    "spdx license identifier apache 2.0": "apache-2",
+    "spdx license identifier gpl 2.0": "gpl-2",
+    "spdx license identifier gpl 3.0": "gpl-3",
+    "spdx license identifier lgpl": "lgpl",
+    "spdx license identifier agpl": "agpl",
+    "spdx license identifier mpl 2.0": "mpl-2",
+    "spdx license identifier bsd": "bsd",
+    "spdx license identifier cc by 4.0": "cc-by",
 }
 
 
-#: Words that name a license, by label. A block without them holds no notice of it, however many other words they share.
+#: Words that tell a license from others, by label. Where a wording has them, a block must have them in a row too,
+#: however many other words they share.
 NAMES = {
     "mit": "mit",
     "apache-2": "apache",
     "cc-by-nc": "nc",
     "gpl-3": "gnu general",
     "gpl-2": "gnu general",
+    "gpl": "gnu general",
     "lgpl": "lesser",
+    "agpl": "affero",
+    "isc": "for any purpose",
     "mpl-2": "mozilla",
     "cc-by": "creative commons",
 }
 
 
+def wording_words(wording: str) -> list[str]:
+    return re.findall("[a-z0-9]+", wording)
+
+
+def telling_words(wording: str, label: str) -> str:
+    """The words of a wording that a block must have in a row; empty where the wording has none such."""
+    words = wording_words(wording)
+    if words[0] == "spdx":
+        return " ".join(words[2:4])
+    name = NAMES.get(label, "")
+    return name if f" {name} " in f" {' '.join(words)} " else ""
+
+
 def normal_words(text: Column) -> Column:
     """Words of ``text`` joined by single blanks, A-Z not yet lowered; null is empty."""
     return F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), GAPS, " "))
@@ -131,14 +167,14 @@ def _strings(values) -> Column:
 def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, label, score)``: the notices that some block of a text holds, with the best containment.
 
-    A block may hold several notices. It must have the words that name a license (``NAMES``);
+    A block may hold several notices. It must have the words that name a license (``telling_words``);
     of wordings with one name, which differ in the version, those it holds most of count.
 
     ``notices`` maps wordings to labels and is kept on the driver; it is a short list
     that a person writes.
     """
     spark = docs.sparkSession
-    templates = {text: sorted(set(text.replace(".", " ").replace("-", " ").split())) for text in notices}
+    templates = {text: sorted(set(wording_words(text))) for text in notices}
     vocabulary = sorted({w for words in templates.values() for w in words})
     held = docs.select(F.explode(F.array_intersect(_word_set(F.col("text")), _strings(vocabulary))).alias("word"))
     frequency = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}  # one row per template word
@@ -150,12 +186,12 @@ def notice_matches(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
         ordered = sorted(words, key=rarest_first)
         need = math.ceil(threshold * len(ordered) - 1e-9)
         for word in ordered[: len(ordered) - need + 1]:
-            rows.append((word, ordered, need, notices[text], NAMES.get(notices[text], "")))
+            rows.append((word, ordered, need, notices[text], telling_words(text, notices[text])))
             prefixes.add(word)
     index = spark.createDataFrame(rows, "word string, template array<string>, need int, label string, name string")
 
     prefix_words = _strings(sorted(prefixes))
-    reach = max((len(re.split(r"[ .-]+", text)) for text in notices), default=1)
+    reach = max((len(wording_words(text)) for text in notices), default=1)
     # A text without a prefix word has no block with one, so it is not cut into blocks.
     some = docs.select("doc_id", "text").where(F.arrays_overlap(_word_set(F.col("text")), prefix_words))
     blocks = (
