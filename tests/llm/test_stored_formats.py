@@ -6,7 +6,7 @@ import io
 import math
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -86,6 +86,21 @@ def test_archived_pages_come_back(spark, odd_dir):
     assert warc.page_records(pages.limit(0)).count() == 0
 
 
+def test_payloads_of_a_repeated_page_are_all_kept(spark):
+    pages = [(1, "u", "same"), (2, "u", "same"), (2, "u", "only here"), (2, "u", "same")]
+    got = warc.page_records(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    found = sorted((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got)
+    assert found == [(1, 4, "response", None), (2, 4, "revisit", 1), (2, 4, "revisit", 1), (2, 9, "response", None)]
+
+
+def test_records_after_a_long_one_are_read(monkeypatch):
+    monkeypatch.setattr(warc, "MAX_BLOCK_BYTES", 1 << 21)
+    pack = zstandard.ZstdCompressor().compress
+    archive = pack(b"a") + pack(b"x" * (3 << 21)) + pack(b"b")
+    first, long, last = (data for _, data in warc.frames(io.BytesIO(archive)))
+    assert (first, last) == (b"a", b"b") and "longer than" in str(long)
+
+
 def test_damaged_archives_are_reported():
     record = warc.write_record(1, "http://a", b"page", 4, warc.payload_digest(b"page"), None)
     assert warc.read_record(record)["problem"] is None
@@ -149,6 +164,16 @@ def test_mix_meets_targets(spark, odd_dir):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_repeats_rows_without_or_with_the_same_id(spark):
+    rows = [(None, "a", "one two three")] * 3 + [(5, None, "x"), (5, None, "x " * 40), (5, "b", None)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    drawn = {(r["doc_id"], r["source"], r["size"]): 0 for r in mixing.mix_sources(table).collect()}
+    for r in mixing.mix_sources(table).collect():
+        drawn[r["doc_id"], r["source"], r["size"]] += r["copies"]
+    got = Counter((r["doc_id"], r["source"], len((r["text"] or "").split())) for r in mixing.repeat_documents(table).collect())
+    assert got == Counter(drawn) and got[None, "a", 3] > 3
+
+
 # --- token totals ------------------------------------------------------------------------------------------------
 
 
@@ -180,6 +205,8 @@ def test_search_matches_all_products(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 8)
     table = queries.read(spark, odd_dir, "embeddings").select("vec_id", "embedding")
     odd = [(10_000, [1.0] * 64), (10_050, [1.0] * 64), (10_001, [1.0] * 63 + [float("nan")]), (10_100, [0.5, 2.0]), (10_002, []), (10_150, None), (10_003, [1.0, None])]
+    # Large components, whose products no double can hold.
+    odd += [(20_000 + i, [x, 1.0, 0.5]) for i, x in enumerate((300_000.0, 400_000.0, 1_000_000.0, 1e6 + 0.0625, -3e7, 2e7))]
     table = table.union(spark.createDataFrame(odd, table.schema))
     fit = {}
     for r in table.collect():

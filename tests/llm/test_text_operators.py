@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+import zlib
+from collections import Counter
 
 import pytest
 import xxhash
@@ -133,6 +136,34 @@ def test_several_licenses_in_one_line(spark):
     assert {r["doc_id"]: r["labels"] for r in got} == dict(enumerate(texts.values()))
 
 
+# The beginnings of common license texts and of the headers in source files, and prose that is neither.
+REAL_NOTICES = {
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation '
+    'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+    "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "isc",
+    "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License": "gpl",
+    "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": "mpl-2",
+    'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file': "apache-2",
+    "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+    "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+    "/* SPDX-License-Identifier: Apache-2.0 */": "apache-2",
+    "SPDX-License-Identifier: MPL-2.0": "mpl-2",
+    "SPDX-License-Identifier: MIT": "mit",
+    "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+    "Permission to park is hereby granted to any person with a copy of this letter": "",
+    "The public may use the general terms of the license to modify and distribute copies": "",
+    "You can use this software for any purpose, said the teacher, and copy it too": "",
+}
+
+
+def test_real_license_texts_and_headers(spark):
+    got = licenses.scan_licenses(docs(spark, enumerate(REAL_NOTICES))).collect()
+    assert {r["doc_id"]: r["labels"] for r in got} == dict(enumerate(REAL_NOTICES.values()))
+
+
 # --- near-duplicates ---------------------------------------------------------------------------------------------
 
 
@@ -196,6 +227,35 @@ def test_texts_without_letters_or_languages(spark):
     assert {r["lang_pred"] for r in language.identify(odd, untaught).collect()} == {"und"}
 
 
+def test_scores_match_a_plain_version(spark):
+    """Log frequencies counted by hand: known words by their own, others by their longest known letters."""
+    texts = {"en": "the house and the tree", "de": "das haus und der baum das"}
+    rows = [(i, texts[lang], lang) for i in range(60) for lang in (("en", "de")[i % 2],)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    taught = [t for i, t, _ in rows if zlib.crc32(str(i).encode()) % 3 != 1]
+    grams = lambda w, n: [w] if n == 0 else [m[i : i + n] for m in (f"<{w}>" if n > 1 else w,) for i in range(len(m) - n + 1)]
+    counts = {
+        (lang, n): Counter(g for t in taught if t == text for w in t.split() for g in grams(w, n))
+        for lang, text in texts.items()
+        for n in range(5)
+    }
+
+    def score(word, lang):
+        for n in (0, 4, 3, 2, 1):
+            known = [g for g in grams(word, n) if any(g in counts[x, n] for x in texts)]
+            if known:
+                total = counts[lang, n].total() + 1
+                return sum(math.log((counts[lang, n][g] or 0.5) / total) for g in known) / len(known)
+        return 0.0
+
+    odd = ["the baum", "treehouse und", "xyz", "house", "hausen the"]
+    got = {r["doc_id"]: r for r in language.identify(docs(spark, enumerate(odd)), language.train(table)).collect()}
+    for i, text in enumerate(odd):
+        de, en = (sum(score(w, lang) for w in text.split()) for lang in ("de", "en"))
+        assert got[i]["lang_pred"] == ("en" if en > de else "de")
+        assert got[i]["score"] == pytest.approx(1 / (1 + math.exp(-abs(en - de))), abs=1e-5)
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     rows = [(i, "the house and the tree", "en") for i in range(3000)] + [(i, "das Haus und der Baum", "de") for i in range(3000, 3006)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=20)
@@ -246,6 +306,18 @@ def test_leaks_with_changed_names_and_numbers(spark, item, text):
     assert decontamination.contaminated(docs(spark, [(1, text)]), items).count() == 1
 
 
+def test_short_items_null_ids_and_tables_of_numbers(spark):
+    # Made up: numbers that all look alike as templates.
+    numbers = " ".join(str(i) for i in range(20_000))
+    items = [(i, " ".join(str(j * 7 + i) for j in range(30))) for i in range(50)] + [(60, "too short"), (None, QUESTION), (61, numbers[-300:])]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    texts = [(1, numbers), (2, "Too short!"), (3, "this is too short for it"), (None, QUESTION), (4, QUESTION)]
+    got = {tuple(r)[:2] for r in decontamination.contaminated(docs(spark, texts), items).collect()}
+    assert got == {(1, 61), (2, 60)}
+    kept = decontamination.remove_contaminated(docs(spark, texts), items).collect()
+    assert {r["doc_id"] for r in kept} == {None, 3, 4}
+
+
 def test_leaks_match_plain_containment(spark, medium_dir):
     """In these tables passages stand as they are, so plain word windows find the same."""
     grams = lambda t: (lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)})(re.findall(r"[^\W_]+", (t or "").lower()))

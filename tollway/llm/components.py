@@ -1,12 +1,8 @@
-"""Connected components of a graph whose links lie in a table."""
+"""Links found in one task, reduced before they leave it."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tollway.sources.sinks import checkpoint_stage
 
 
 def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,54 +21,3 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         label = new
     moved = label != np.arange(len(nodes))
     return nodes[moved], nodes[label[moved]]
-
-
-def connected_components(links: DataFrame, work_dir: str) -> DataFrame:
-    """``(node, component)`` of every linked node but the components' smallest ones.
-
-    ``links`` has two long columns, ``node`` and ``other``; ``component`` is the
-    smallest node that ``node`` reaches. Each pass links the larger neighbours of
-    a node to its smallest one, then does the same for the smaller ones, so the
-    number of links never grows and paths shrink by a constant factor. Passes are
-    stored below ``work_dir``; the work ends when a pass changes nothing.
-    """
-    links = (
-        links.where(F.col("node") != F.col("other"))
-        .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        .distinct()
-    )
-    links = checkpoint_stage(links, f"{work_dir}/pass=0")
-    before, n = _signature(links), 0
-    while before[0]:
-        n += 1
-        links = checkpoint_stage(_small_star(_large_star(links)), f"{work_dir}/pass={n}")
-        after = _signature(links)
-        if after == before:
-            break
-        before = after
-    return links.select("node", F.col("other").alias("component"))
-
-
-def _signature(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first())
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    lowest = both.groupBy("node").agg(F.min("other").alias("low"))
-    return (
-        both.join(lowest, "node")
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("node"), F.least("node", "low").alias("other"))
-        .distinct()
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.min("other").alias("low"))
-    moved = links.join(lowest, "node").where(F.col("other") != F.col("low"))
-    return (
-        moved.select(F.col("other").alias("node"), F.col("low").alias("other"))
-        .unionByName(lowest.select("node", F.col("low").alias("other")))
-        .distinct()
-    )

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollway.llm.components import connected_components, local_stars
+from tollway.llm.components import local_stars
 from tollway.llm.text import slices
+from tollway.operators.components import connected_components
 from tollway.sources.sinks import checkpoint_stage, new_run_dir
 
 HASH_SEED = 42
