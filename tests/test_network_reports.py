@@ -142,3 +142,36 @@ def test_backfill_of_all_archives(spark, data_root, folder):
     assert len(added) == len(set(added)) and set(added) == missing
     assert got.filter("source = 'readings'").count() == len(stored)
     assert got.filter("year != year(reading_time) OR month != month(reading_time)").count() == 0
+
+
+def plain_bottlenecks(rows):
+    """Walk back from each bottleneck through the congested segments of its hour."""
+    hours = defaultdict(dict)
+    for r in rows:
+        if r["vehicle_type"] == 31:
+            hours[r["date"], r["hour"]][r["segment"]] = r["speed"] < 50
+    found = defaultdict(list)
+    jammed_hours = defaultdict(int)
+    for segments in hours.values():
+        for segment in (s for s, jammed in segments.items() if jammed):
+            jammed_hours[segment] += 1
+            ahead = [jammed for s, jammed in segments.items() if s.split("-")[0] == segment.split("-")[1]]
+            if not ahead or any(ahead):
+                continue
+            queue, edge = {segment}, {segment}
+            while edge:
+                edge = {s for s, jammed in segments.items() if jammed and any(s.split("-")[1] == e.split("-")[0] for e in edge)} - queue
+                queue |= edge
+            found[segment].append(len(queue))
+    return {(s, jammed_hours[s], len(q), max(q), sum(q)) for s, q in found.items()}
+
+
+def test_bottlenecks_match_a_walk_back(spark, small_dir, tmp_out):
+    day = dt.date(2020, 2, 29)
+    cells = [("A-B", 9), ("B-C", 9), ("C-D", 90), ("X-B", 9), ("C-A", 9), ("E-F", 9), ("G-H", 9), ("H-G", 9), ("H-I", 90), ("I-I", 9)]
+    made = spark.createDataFrame([(day, 7, s, 0, 31, 1, float(v)) for s, v in cells], HOURLY)
+    cells = [("A-B", 9), ("B-C", 90), ("X-A", 9), ("A-X", 9)]
+    made = made.union(spark.createDataFrame([(day, 8, s, 0, 31, 1, float(v)) for s, v in cells], HOURLY))
+    want = plain_bottlenecks(made.collect())
+    assert {tuple(r) for r in jams.bottlenecks(made, tmp_out).collect()} == want == {("A-B", 2, 1, 3, 3)}
+    assert {tuple(r) for r in reports.bottlenecks(spark, small_dir).collect()} == plain_bottlenecks(yearly.hourly_rollup(spark, small_dir).collect())

@@ -81,6 +81,14 @@ def ingested_readings(records: DataFrame) -> DataFrame:
     )
 
 
+def file_readings(lines: DataFrame) -> DataFrame:
+    """Readings from the lines of plain files (column ``value``), accepted and typed like those of archives."""
+    none = F.lit(None).cast("string")
+    line = F.regexp_replace("value", r"\r+$", "")
+    parsed = parse_lines(lines.select(none.alias("path"), none.alias("member"), F.lit(0).alias("line_number"), line.alias("line")))
+    return parsed.filter(F.col("reason").isNull()).select(*READING_FIELDS)
+
+
 def rejected_lines(records: DataFrame) -> DataFrame:
     """Lines of read members that are not accepted, with the reason."""
     parsed = parse_lines(records.filter(F.col("kind") == "line"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tollway.functions.classes import CONGESTED_BELOW
 from tollway.operators.analytics import CAR
 from tollway.operators.components import connected_components
+from tollway.operators.routes import shortest_times
 from tollway.sources.sinks import checkpoint_stage
 
 EPOCH = "1970-01-01"
@@ -90,3 +91,33 @@ def congestion_events(hourly: DataFrame, work_dir: str) -> DataFrame:
             "min_speed",
         )
     )
+
+
+def bottlenecks(hourly: DataFrame, work_dir: str, vehicle_type: int = CAR, below: float = CONGESTED_BELOW) -> DataFrame:
+    """Segments where jams start: congested, while traffic on all observed segments ahead is free.
+
+    One row per segment that ever was a bottleneck. Its queue in an hour is itself and every segment
+    from which congested segments lead to it; ``max_queue`` and ``queue_hours`` are the largest
+    number of segments in its queues and their sum.
+    """
+    start, end = F.substring_index("segment", "-", 1), F.substring_index("segment", "-", -1)
+    rows = hourly.filter(F.col("vehicle_type") == vehicle_type).select(
+        "date", "hour", "segment", start.alias("start"), end.alias("end"), F.coalesce(F.col("speed") < below, F.lit(False)).alias("congested")
+    )
+    rows = checkpoint_stage(rows, f"{work_dir}/hours")
+    jammed = rows.filter("congested")
+    slot = ["date", "hour"]
+    ahead = rows.groupBy(*slot, F.col("start").alias("end")).agg(F.max("congested").alias("blocked")).filter("NOT blocked")
+    heads = checkpoint_stage(jammed.join(ahead, [*slot, "end"]).select(*slot, "segment"), f"{work_dir}/heads")
+
+    behind = jammed.select(*slot, F.col("segment").alias("origin"), F.col("end").alias("gantry"))
+    before = jammed.select(*slot, F.col("segment").alias("destination"), F.col("start").alias("gantry"))
+    steps = behind.join(before, [*slot, "gantry"]).filter("origin != destination")
+    # As routes from segment to segment: whatever has a route to the head stands in its queue.
+    queues = shortest_times(steps.select(*slot, "origin", "destination", F.lit(1.0).alias("minutes")), f"{work_dir}/queues", tuple(slot))
+    lengths = queues.groupBy(*slot, F.col("destination").alias("segment")).agg(F.count("*").alias("behind"))
+    per_hour = heads.join(lengths, [*slot, "segment"], "left").withColumn("queue", F.coalesce("behind", F.lit(0)) + 1)
+    found = per_hour.groupBy("segment").agg(
+        F.count("*").alias("bottleneck_hours"), F.max("queue").alias("max_queue"), F.sum("queue").alias("queue_hours")
+    )
+    return jammed.groupBy("segment").agg(F.count("*").alias("congested_hours")).join(found, "segment")

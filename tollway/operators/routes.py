@@ -34,22 +34,25 @@ def segment_minutes(profile: DataFrame, vehicle_type: int = CAR) -> DataFrame:
     )
 
 
-def shortest_times(links: DataFrame, work_dir: str) -> DataFrame:
-    """The least time between any two connected gantries, from the times of single segments.
+def shortest_times(links: DataFrame, work_dir: str, groups: tuple[str, ...] = GROUP) -> DataFrame:
+    """The least time between any two connected places, from the times of single links.
+
+    ``links`` has ``origin``, ``destination``, ``minutes`` and the columns of ``groups``; links
+    of different groups never make a route.
 
     Each pass puts the routes that the last pass found or shortened in front of all known routes,
     so routes double in length from pass to pass. It ends when no route gets shorter. A pass joins
-    on the gantry where two routes meet, and keeps one row for each pair of gantries.
+    on the place where two routes meet, and keeps one row for each pair of places.
     """
-    keys = [*GROUP, "origin", "destination"]
+    keys = [*groups, "origin", "destination"]
     known = links.groupBy(*keys).agg(F.min("minutes").alias("minutes")).withColumn("improved", F.lit(True))
     known, n = checkpoint_stage(known, f"{work_dir}/pass=0"), 0
     while not known.filter("improved").isEmpty():
         n += 1
-        first = known.filter("improved").select(*GROUP, "origin", F.col("destination").alias("via"), F.col("minutes").alias("before"))
-        then = known.select(*GROUP, F.col("origin").alias("via"), "destination", "minutes")
+        first = known.filter("improved").select(*groups, "origin", F.col("destination").alias("via"), F.col("minutes").alias("before"))
+        then = known.select(*groups, F.col("origin").alias("via"), "destination", "minutes")
         longer = (
-            first.join(then, [*GROUP, "via"])
+            first.join(then, [*groups, "via"])
             .filter("origin != destination")
             .groupBy(*keys)
             .agg(F.min(F.col("before") + F.col("minutes")).alias("found"))

@@ -70,6 +70,11 @@ def congestion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jams.congestion_events(_hourly(spark, tables_dir, analytics.CAR), new_run_dir(spark, "congestion_events"))
 
 
+def bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments where jams start, and how far the queues behind them reach."""
+    return jams.bottlenecks(_hourly(spark, tables_dir, analytics.CAR), new_run_dir(spark, "bottlenecks"))
+
+
 def gantry_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical car travel time between connected gantries, by day type and hour of day."""
     minutes = routes.segment_minutes(segment_hour_profile(spark, tables_dir))

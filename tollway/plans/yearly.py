@@ -19,11 +19,12 @@ from tollway.operators.cleaning import rejected_readings as _rejected_readings
 from tollway.operators.encoding import segment_dictionary
 from tollway.operators.features import calendar_features, sort_features, table_shape
 from tollway.operators.features import yearly_features as _yearly_features
+from tollway.operators.ingest import file_readings
 from tollway.operators.rollup import daily_segment_volume as _daily_segment_volume
 from tollway.operators.rollup import hourly_rollup as _hourly_rollup
 from tollway.operators.rollup import weighted_hourly_speed as _weighted_hourly_speed
 from tollway.sources.sinks import checkpoint_stage, export_csv, new_run_dir
-from tollway.sources.tables import Tables, require_columns
+from tollway.sources.tables import DAY_TYPES, Tables, read_csv_table, read_lines, require_columns
 
 
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,6 +133,15 @@ def yearly_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _yearly_run(spark, tables_dir, out_dir).features
 
 
+def features_from_files(spark: SparkSession, readings_dir: str, calendar_csv: str, out_dir: str) -> DataFrame:
+    """The whole-year features from plain files: headerless reading files in nested folders, and a calendar with a header.
+
+    Lines that are no readings are left out, so a stray header line does no harm.
+    """
+    readings = file_readings(read_lines(spark, readings_dir))
+    return run_yearly_job(spark, readings, read_csv_table(spark, calendar_csv, DAY_TYPES), out_dir).features
+
+
 def stage_shapes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Row and column counts of the inputs and stages of the whole-year job."""
     return _yearly_run(spark, tables_dir, out_dir).shapes

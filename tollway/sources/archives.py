@@ -16,6 +16,7 @@ listed by the driver and read by the tasks piece by piece, however long they are
 
 from __future__ import annotations
 
+import hashlib
 import io
 import posixpath
 import re
@@ -62,7 +63,7 @@ class _Gunzip(io.RawIOBase):
     def __init__(self, packed: BinaryIO):
         self._packed = packed
         self._z = zlib.decompressobj(wbits=31)
-        self._pending = b""
+        self._pending = memoryview(b"")
 
     def readable(self) -> bool:
         return True
@@ -73,7 +74,7 @@ class _Gunzip(io.RawIOBase):
             packed = self._z.unconsumed_tail or self._packed.read(_CHUNK)
             if not packed:
                 break
-            self._pending = self._z.decompress(packed, _CHUNK)
+            self._pending = memoryview(self._z.decompress(packed, _CHUNK))
         n = min(len(buffer), len(self._pending))
         buffer[:n] = self._pending[:n]
         self._pending = self._pending[n:]
@@ -199,19 +200,58 @@ def _batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(buffer, schema=_ARROW_SCHEMA)
 
 
-def archive_records(archives: DataFrame) -> DataFrame:
-    """Archive, member and line records of every archive (see ``RECORD_SCHEMA``).
+def newest_content(archives: DataFrame) -> DataFrame:
+    """``(path, content)`` of every archive, dealt over the shuffle partitions.
 
-    Of several rows with one path only the newest is expanded, where the rows say
-    when they were modified. Archives are dealt over the shuffle partitions first:
-    they are small to move and slow to expand.
+    Archives are small to move and slow to expand. Of several rows with one path only the
+    newest counts, where the rows say when they were modified.
     """
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = archives.repartition(tasks, "path")
     if "modification_time" in archives.columns:
         order = F.struct("modification_time", F.length("content"), "content")
         spread = spread.groupBy("path").agg(F.max_by("content", order).alias("content"))
-    return spread.select("path", "content").mapInArrow(expand_archives, RECORD_SCHEMA)
+    return spread.select("path", "content")
+
+
+def archive_records(archives: DataFrame) -> DataFrame:
+    """Archive, member and line records of every archive (see ``RECORD_SCHEMA`` and ``newest_content``)."""
+    return newest_content(archives).mapInArrow(expand_archives, RECORD_SCHEMA)
+
+
+def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """Write each member that is read as a file below ``folder``; returns ``(path, bytes)`` of the files.
+
+    Files lie in a folder for each archive and below it as in the archive, with unchanged content. A
+    repeated task writes the same files again. Of several archives with one path the newest counts.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist(), strict=True):
+                packed, written = io.BytesIO(content or b""), []
+                if _check(packed) is not None:
+                    continue
+                packed.seek(0)
+                own = f"{folder}/{hashlib.md5(path.encode()).hexdigest()}"
+                with tarfile.open(fileobj=_Gunzip(packed), mode="r|") as tar:
+                    for i, info in enumerate(tar):
+                        if all(member_checks(info.name, info.isfile(), _day_of(path))):
+                            # A tar may hold one name twice, so each member has a folder of its own.
+                            written.append((f"{own}/{i}/{info.name}", info.size))
+                            _copy(tar.extractfile(info), written[-1][0])
+                if written:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*written, strict=True))), ["path", "bytes"])
+
+    return newest_content(archives).mapInArrow(run, "path string, bytes long")
+
+
+def _copy(source: BinaryIO, uri: str) -> None:
+    system, path = fs.FileSystem.from_uri(uri)
+    system.create_dir(posixpath.dirname(path), recursive=True)
+    with system.open_output_stream(path, compression=None) as out:
+        while chunk := source.read(_CHUNK):
+            out.write(chunk)
 
 
 def list_archive_files(spark: SparkSession, folder: str, pattern: str = "*.tar.gz") -> DataFrame:

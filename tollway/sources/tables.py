@@ -160,6 +160,12 @@ class Tables:
 RAW_CSV = T.StructType([f for f in READINGS.fields if f.name != "month"])
 
 
+def read_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """The lines of every file in a folder tree whose name matches ``pattern``, as the column ``value``."""
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).option("lineSep", "\n")
+    return reader.text(path)
+
+
 def read_raw_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
     """Scan a folder tree of headerless six-column reading CSVs, naming the columns by position.
 
