@@ -26,7 +26,7 @@ from tollway.operators.components import connected_components
 from tollway.sources.sinks import checkpoint_stage, new_run_dir
 
 #: Tables of buckets, axes that make up a bucket, and buckets probed in each table beside a vector's own.
-TABLES, AXES, PROBES = 8, 3, 3
+TABLES, AXES, PROBES = 7, 4, 5
 #: Axes close to a vector that probing tries for each part of a bucket.
 NEAR_AXES = 4
 #: Vectors of a bucket in one part; a task compares two parts at a time.
