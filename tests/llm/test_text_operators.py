@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -318,6 +319,22 @@ def test_short_items_null_ids_and_tables_of_numbers(spark):
     assert {r["doc_id"] for r in kept} == {None, 3, 4}
 
 
+def test_long_texts_have_the_same_windows_in_slices():
+    # Made up: sentences, numbers with units, punctuation standing alone, and texts of a few words.
+    mixed = f"{QUESTION} - - Ben , {STORY} ... 12 km - km ! Ulm {STORY.lower()}\n* * * Ada {LONG} ."
+    texts = [mixed, "a " + "- " * 100 + "Bob", "- " * 100, "x" * 300, "", mixed[::-1], "one two three four five" + " ." * 90]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})
+
+    def windows(size):
+        found = [r for b in decontamination._windows(5, None, size)([batch]) for r in b.to_pylist()]
+        return sorted((r["id"], r["at"], r["hash"], r["slots"]) for r in found)
+
+    whole = windows(1 << 20)
+    assert {w[0] for w in whole} == {0, 1, 3, 5, 6}
+    for size in (1, 7, 20, 50, 111):
+        assert windows(size) == whole
+
+
 def test_leaks_match_plain_containment(spark, medium_dir):
     """In these tables passages stand as they are, so plain word windows find the same."""
     grams = lambda t: (lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)})(re.findall(r"[^\W_]+", (t or "").lower()))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollway.llm.text import SLICE
+from tollway.llm.text import SLICE, slices
 from tollway.operators.lookup import bounded_broadcast
 from tollway.sources.sinks import checkpoint_stage, new_run_dir
 
@@ -66,6 +66,10 @@ class Templates:
         self._hash.append(xxhash.xxh64_intdigest(low))
         self._flag.append(flag)
 
+    def places(self, raw: list[str]) -> list[int]:
+        """Where the latest text, split into ``raw``, has words rather than mere punctuation."""
+        return [i for i, word in enumerate(raw) if not self._flag[self._known[word]] & _EMPTY]
+
     def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """For each word of the texts the number of its text, its own hash, and for each reading its template hash and hidden value.
 
@@ -104,24 +108,48 @@ class Templates:
         return owner, own, readings
 
 
-def _windows(window: int, screen: np.ndarray | None):
-    """Task function: template windows of texts, only those on the bitmap ``screen`` if there is one."""
+def _windows(window: int, screen: np.ndarray | None, slice_size: int = SLICE):
+    """Task function: template windows of texts, only those on the bitmap ``screen`` if there is one.
+
+    Texts longer than ``slice_size`` are worked through in slices, with the same result.
+    """
     mix = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) | 1 for i in range(window)], np.uint64)
 
     def found(templates: Templates, ids: np.ndarray, texts: list[str]):
         owner, own, readings = templates.words(texts)
         yield from short(ids, owner, own)
+        yield from full(ids, owner, own, readings)
+
+    def in_slices(templates: Templates, ids: np.ndarray, text: str):
+        """One long text. Each slice takes along the last words before it, so that no window is cut apart."""
+        carried: list[str] = []
+        before, seen = 0, False  # words before the carried ones, and whether these were a window already
+        for piece in slices(text, slice_size):
+            raw = carried + piece.split()
+            yield from full(ids, *templates.words([" ".join(raw)]), before, seen)
+            places = templates.places(raw)
+            last = places[-window:]
+            # Punctuation standing alone ends a sentence, so it goes along with the word behind it.
+            alone = {i - 1 for i in (*last, len(raw)) if i > 0} - set(places)
+            carried = [raw[i] for i in sorted(alone.union(last))]
+            before, seen = before + len(places) - len(last), len(places) >= window
+        if not seen:
+            yield from found(templates, ids, [" ".join(carried)])
+
+    def full(ids: np.ndarray, owner: np.ndarray, own: np.ndarray, readings: list, before: int = 0, seen: bool = False):
+        """Windows of ``window`` words; ``before`` words precede the text, and its first window may have been ``seen``."""
         n = len(owner) - window + 1
         if n <= 0:
             return
         inside = owner[:n] == owner[window - 1 :]
+        inside[: int(seen)] = False
         usual = readings[0][0]
         for form, hidden in readings:
             # Other readings add only the windows that they change.
             changed = np.concatenate([[0], np.cumsum(form != usual)])
             at = np.flatnonzero(inside if form is usual else inside & (changed[window:] > changed[:n]))
             if len(at):
-                yield rows(ids, owner, own, form, hidden, at)
+                yield rows(ids, owner, own, form, hidden, at, before=before)
 
     def short(ids: np.ndarray, owner: np.ndarray, own: np.ndarray):
         """A text with fewer words than a window is one window, which only the same words match."""
@@ -133,7 +161,14 @@ def _windows(window: int, screen: np.ndarray | None):
                 yield rows(ids, owner, own, own, np.zeros(len(own), np.uint64), at, size)
 
     def rows(
-        ids: np.ndarray, owner: np.ndarray, own: np.ndarray, form: np.ndarray, hidden: np.ndarray, at: np.ndarray, size: int = window
+        ids: np.ndarray,
+        owner: np.ndarray,
+        own: np.ndarray,
+        form: np.ndarray,
+        hidden: np.ndarray,
+        at: np.ndarray,
+        size: int = window,
+        before: int = 0,
     ) -> pa.RecordBatch:
         held = np.concatenate([[0], np.cumsum(hidden != 0)])
         literal = held[at + size] - held[at] > size - MIN_PLAIN
@@ -150,7 +185,7 @@ def _windows(window: int, screen: np.ndarray | None):
         slots[literal] = 0
         ends = np.concatenate([[0], np.cumsum((slots != 0).sum(axis=1))])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slots[slots != 0].view(np.int64)))
-        columns = [pa.array(ids[owner[at]]), pa.array(at - first), pa.array(whole.view(np.int64)), lists]
+        columns = [pa.array(ids[owner[at]]), pa.array(at - first + before), pa.array(whole.view(np.int64)), lists]
         return pa.RecordBatch.from_arrays(columns, ["id", "at", "hash", "slots"])
 
     def run(batches):
@@ -159,8 +194,14 @@ def _windows(window: int, screen: np.ndarray | None):
             ids, texts = batch.column("id").to_numpy(), batch.column("text").to_pylist()
             start, size = 0, 0
             for i, text in enumerate(texts):
+                if len(text) > slice_size:
+                    if start < i:
+                        yield from found(templates, ids[start:i], texts[start:i])
+                    yield from in_slices(templates, ids[i : i + 1], text)
+                    start, size = i + 1, 0
+                    continue
                 size += len(text)
-                if size >= SLICE or i == len(texts) - 1:
+                if size >= slice_size or i == len(texts) - 1:
                     yield from found(templates, ids[start : i + 1], texts[start : i + 1])
                     start, size = i + 1, 0
 
