@@ -1,9 +1,9 @@
 """Audits of the raw readings: repeats, conflicts, late filing, gantries, pairs and defects.
 
-These read the readings as they came (no cleaning unless stated) and are all
-aggregations with a partial step before the shuffle; repeated rows are first
-collapsed to one row with a count, so a hot gantry or a re-sent interval costs
-one row per map task.
+These read the readings as they came (no cleaning unless stated). Most are
+aggregations with a partial step before the shuffle. Those that look for repeated
+rows or intervals would only fill memory with such a step, as few rows repeat; they
+deal the rows out once, by time and gantries, so a hot gantry is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -24,15 +24,24 @@ from tollway.operators.cleaning import (
 
 READING_COLUMNS = ("time", "start_station", "end_station", "vehicle_type", "speed", "volume", "month")
 SLOTS_PER_DAY = 288
+#: Readings that one task compares with each other, few enough to stay in memory.
+ROWS_PER_TASK = 500_000
+
+
+def _together(rows: DataFrame, readings: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` of ``readings`` dealt out by ``keys``, over more tasks the more readings there are."""
+    return rows.repartition(readings.count() // ROWS_PER_TASK + 1, *keys)
+
+
+def _copies(readings: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with its number of copies in the column ``name``."""
+    rows = _together(readings, readings, "time", "start_station", "end_station")
+    return rows.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias(name))
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Rows occurring more than once exactly (nulls and NaN match), with their number of copies."""
-    return (
-        readings.groupBy(*READING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    return _copies(readings, "copies").filter(F.col("copies") > 1)
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
