@@ -28,3 +28,10 @@ def test_duplicates_are_counted_in_small_parts(readings, monkeypatch):
     found = quality.duplicate_readings(readings)
     assert [(r["time"], r["copies"]) for r in found.collect()] == [("2020/01/05 10:00", 2)]
     assert found.rdd.getNumPartitions() == 11
+
+
+def test_quality_report_counts_repeats_in_small_parts(readings, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 4)
+    report = quality.readings_quality_report(readings)
+    assert [(r["rows"], r["repeated"]) for r in report.collect()] == [(42, 1)]
+    assert ", 11), REPARTITION_BY_NUM" in _plan(report)

@@ -186,7 +186,7 @@ def readings_quality_report(readings: DataFrame) -> DataFrame:
     a function of the row, so each count is a weighted sum over distinct rows and
     ``repeated`` is rows minus distinct rows.
     """
-    distinct = readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = _copies(readings, "_c")
     s = remap_station("start_station")
     e = remap_station("end_station")
     both = F.col("start_station").isNotNull() & F.col("end_station").isNotNull()
