@@ -35,3 +35,10 @@ def test_quality_report_counts_repeats_in_small_parts(readings, monkeypatch):
     report = quality.readings_quality_report(readings)
     assert [(r["rows"], r["repeated"]) for r in report.collect()] == [(42, 1)]
     assert ", 11), REPARTITION_BY_NUM" in _plan(report)
+
+
+def test_conflicts_move_rows_once(readings, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 4)
+    found = quality.conflicting_readings(readings)
+    assert [(r["n_rows"], r["n_distinct"], r["min_speed"], r["max_speed"]) for r in found.collect()] == [(2, 2, 45.0, 90.0)]
+    assert _plan(quality.conflicting_readings(readings)).count("Exchange") == 1

@@ -47,14 +47,15 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Intervals reported more than once for a segment and vehicle type with differing values.
 
-    Cleaned as ``clean_readings`` except that missing speeds are kept. Distinct
-    ``(speed, volume)`` pairs are found by a first aggregation, so exact repeats
-    collapse before the per-interval count.
+    Cleaned as ``clean_readings`` except that missing speeds are kept. Rows are dealt
+    out by interval once; that serves both the distinct ``(speed, volume)`` pairs and
+    the count per interval.
     """
     annotated = annotate_readings(readings, keep=("vehicle_type", "speed", "volume"))
     kept = annotated.filter(F.col("_reason").isNull() | (F.col("_reason") == "missing_speed"))
-    rows = project_clean(kept)
     keys = ["reading_time", "segment", "vehicle_type"]
+    rows = project_clean(kept).select(*keys, "speed", "volume")
+    rows = _together(rows, readings, *keys)
     pairs = rows.groupBy(*keys, "speed", "volume").agg(F.count(F.lit(1)).alias("_c"))
     real_speed = F.when(~F.isnan("speed"), F.col("speed"))
     return (
