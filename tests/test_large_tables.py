@@ -42,3 +42,9 @@ def test_conflicts_move_rows_once(readings, monkeypatch):
     found = quality.conflicting_readings(readings)
     assert [(r["n_rows"], r["n_distinct"], r["min_speed"], r["max_speed"]) for r in found.collect()] == [(2, 2, 45.0, 90.0)]
     assert _plan(quality.conflicting_readings(readings)).count("Exchange") == 1
+
+
+def test_times_are_parsed_without_a_look_at_every_character(readings):
+    parsed = readings.select(parse_reading_time("time").alias("t"))
+    assert parsed.filter("t IS NULL").count() == 0
+    assert "translate(" not in _plan(parsed)
