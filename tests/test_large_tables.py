@@ -48,3 +48,18 @@ def test_times_are_parsed_without_a_look_at_every_character(readings):
     parsed = readings.select(parse_reading_time("time").alias("t"))
     assert parsed.filter("t IS NULL").count() == 0
     assert "translate(" not in _plan(parsed)
+
+
+def test_partitions_are_written_side_by_side(spark, readings, tmp_path, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def spy(writer, path):
+        seen.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    write_table(readings, str(tmp_path / "table"), ["month", "volume"])
+    assert seen[0] > 1
+    assert spark.conf.get(setting) == before
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 42
