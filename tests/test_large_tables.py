@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from tollway.functions import parse_reading_time
 from tollway.operators import quality
+from tollway.plans import ingest
+from tollway.sources.archives import newest_content
 from tollway.sources.sinks import write_table
 from tollway.sources.tables import READINGS
 
@@ -63,3 +65,14 @@ def test_partitions_are_written_side_by_side(spark, readings, tmp_path, monkeypa
     assert seen[0] > 1
     assert spark.conf.get(setting) == before
     assert spark.read.parquet(str(tmp_path / "table")).count() == 42
+
+
+def test_more_archives_take_more_tasks(spark, tmp_path, monkeypatch):
+    archives = spark.createDataFrame([(f"day-{i}", b"") for i in range(50)], "path string, content binary")
+    assert newest_content(archives).rdd.getNumPartitions() == 50
+    written = []
+    monkeypatch.setattr(ingest, "write_partitions", lambda df, path, keys: written.append(df.rdd.getNumPartitions()))
+    monkeypatch.setattr(ingest, "new_run_dir", lambda spark, job: str(tmp_path / job))
+    ids = archives.selectExpr("path AS archive_id")
+    ingest.replace_archives(spark, ids, ids, str(tmp_path / "table"), ["archive_id"])
+    assert written == [50]

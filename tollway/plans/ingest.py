@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tollway.operators import backfill
 from tollway.operators import ingest as ops
-from tollway.sources.archives import archive_records, landed_records, list_archive_files
+from tollway.sources.archives import MAX_FILE_TASKS, archive_records, landed_records, list_archive_files
 from tollway.sources.listings import (
     archive_date,
     extract_links,
@@ -74,7 +74,8 @@ def replace_archives(spark: SparkSession, rows: DataFrame, archives: DataFrame,
     The table is partitioned by ``keys``, of which ``archive_id`` is one. Every
     partition that one of the archives has now, or had before, gets a marker row with
     ``_row`` false, so it is rewritten even when no row is left for it. Readers go
-    through ``stored_table``, which leaves the markers out.
+    through ``stored_table``, which leaves the markers out. Rows are dealt out by archive, so a
+    task writes, and sorts, a few archives' rows, however many archives there are.
     """
     partitions = archives.select("archive_id").distinct()
     if len(keys) > 1:
@@ -85,7 +86,8 @@ def replace_archives(spark: SparkSession, rows: DataFrame, archives: DataFrame,
             partitions = held.withColumn("archive_id", F.col("archive_id").cast("string")).join(partitions, "archive_id", "left_semi")
     markers = checkpoint_stage(partitions, f"{new_run_dir(spark, 'replaced')}/partitions")
     marked = rows.withColumn("_row", F.lit(True)).unionByName(markers.withColumn("_row", F.lit(False)), allowMissingColumns=True)
-    write_partitions(marked, path, keys)
+    tasks = max(1, min(archives.count(), MAX_FILE_TASKS))
+    write_partitions(marked.repartition(tasks, "archive_id"), path, keys)
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-#: Tasks that expand files; with more files, each takes several.
+#: Tasks that expand archives; with more archives, each takes several.
 MAX_FILE_TASKS = 10_000
 _BATCH_ROWS = 8192
 _CHUNK = 1 << 20
@@ -201,13 +201,13 @@ def _batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
 
 
 def newest_content(archives: DataFrame) -> DataFrame:
-    """``(path, content)`` of every archive, dealt over the shuffle partitions.
+    """``(path, content)`` of every archive, dealt over about as many tasks as there are archives.
 
-    Archives are small to move and slow to expand. Of several rows with one path only the
-    newest counts, where the rows say when they were modified.
+    Archives are small to move and slow to expand. A task holds the content of all its archives at
+    once, so the more archives there are, the more tasks take them. Of several rows with one path only
+    the newest counts, where the rows say when they were modified.
     """
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = archives.repartition(tasks, "path")
+    spread = archives.repartition(max(1, min(archives.count(), MAX_FILE_TASKS)), "path")
     if "modification_time" in archives.columns:
         order = F.struct("modification_time", F.length("content"), "content")
         spread = spread.groupBy("path").agg(F.max_by("content", order).alias("content"))
