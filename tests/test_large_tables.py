@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tollway.functions import parse_reading_time
 from tollway.operators import quality
-from tollway.plans import ingest
+from tollway.plans import classifier, ingest
 from tollway.sources.archives import newest_content
 from tollway.sources.sinks import write_table
 from tollway.sources.tables import READINGS
@@ -67,6 +69,13 @@ def test_partitions_are_written_side_by_side(spark, readings, tmp_path, monkeypa
     assert spark.read.parquet(str(tmp_path / "table")).count() == 42
 
 
+def test_scoring_takes_the_rows_stored_with_the_model(spark, monkeypatch):
+    split = spark.createDataFrame([("a", True), ("b", False)], "segment string, is_test boolean")
+    monkeypatch.setattr(classifier.model, "fit_stored_model", lambda *_, **__: SimpleNamespace(split=split))
+    monkeypatch.setattr(classifier.model, "score_with_stored_model", lambda rows, fitted: rows)
+    assert sorted(classifier.forest_scores(spark, "/no/such/folder").collect()) == [("a",), ("b",)]
+
+
 def test_more_archives_take_more_tasks(spark, tmp_path, monkeypatch):
     archives = spark.createDataFrame([(f"day-{i}", b"") for i in range(50)], "path string, content binary")
     assert newest_content(archives).rdd.getNumPartitions() == 50
