@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tollway.functions import parse_reading_time
 from tollway.operators import quality
+from tollway.operators.cleaning import clean_readings
 from tollway.plans import classifier, ingest
 from tollway.sources.archives import newest_content
 from tollway.sources.sinks import write_table
@@ -76,6 +77,13 @@ def test_scoring_takes_the_rows_stored_with_the_model(spark, monkeypatch):
     assert sorted(classifier.forest_scores(spark, "/no/such/folder").collect()) == [("a",), ("b",)]
 
 
+def test_times_are_parsed_after_the_cheap_rules(readings):
+    plan = _plan(clean_readings(readings))
+    assert "inline(" not in plan
+    # A plan prints its first steps last.
+    assert plan.index("explode(array(") < plan.index("isnotnull(speed")
+
+
 def test_more_archives_take_more_tasks(spark, tmp_path, monkeypatch):
     archives = spark.createDataFrame([(f"day-{i}", b"") for i in range(50)], "path string, content binary")
     assert newest_content(archives).rdd.getNumPartitions() == 50
