@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tollway.functions import parse_reading_time
-from tollway.operators import quality
+from tollway.operators import backfill, quality
 from tollway.operators.cleaning import clean_readings
 from tollway.plans import classifier, ingest
 from tollway.sources.archives import newest_content
@@ -93,3 +93,24 @@ def test_more_archives_take_more_tasks(spark, tmp_path, monkeypatch):
     ids = archives.selectExpr("path AS archive_id")
     ingest.replace_archives(spark, ids, ids, str(tmp_path / "table"), ["archive_id"])
     assert written == [50]
+
+
+def test_minutes_of_an_hour_are_compared_together(readings):
+    # Made-up archive: a known interval, one half a minute later, one of the next hour and one of another day.
+    timed = backfill.timed_readings(readings)
+    later = "reading_time + INTERVAL '{}' {} AS reading_time"
+    known = timed.filter("minute(reading_time) = 3")
+    others = [known.selectExpr(later.format(*by), *known.columns[1:]) for by in ((30, "SECOND"), (1, "HOUR"), (1, "DAY"))]
+    archived = known
+    for other in others:
+        archived = archived.unionByName(other)
+    found = backfill.missing_readings(timed, archived)
+    assert sorted(str(r["reading_time"])[8:] for r in found.collect()) == ["05 10:03:30", "05 11:03:00", "06 10:03:00"]
+    assert "partial_bit_or(" in _plan(found)
+
+
+def test_archives_are_compared_with_the_stored_copy(spark, small_dir, tmp_path, monkeypatch):
+    compared, missing = [], backfill.missing_readings
+    monkeypatch.setattr(backfill, "missing_readings", lambda stored, archived: compared.append(stored) or missing(stored, archived))
+    ingest.backfill_readings(spark, small_dir, str(tmp_path / "out"))
+    assert "rlike" not in _plan(compared[0]).lower()

@@ -244,10 +244,16 @@ def reconcile_archive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The readings completed from the archives, stored by year and month below ``out_dir/readings``."""
+    """The readings completed from the archives, stored by year and month below ``out_dir/readings``.
+
+    The readings are stored first. What the archives add is found by the times in that copy, so each time text is parsed once.
+    """
     out_dir = out_dir or new_run_dir(spark, "backfill_readings")
     t = Tables(spark, tables_dir)
+    path, parts = f"{out_dir}/readings", ("year", "month")
+    stored = checkpoint_stage(backfill.from_source(backfill.timed_readings(t.readings), "readings"), path, parts)
     records = checkpoint_stage(archive_records(t.archives), f"{out_dir}/records")
     archived = backfill.timed_readings(ops.ingested_readings(records))
-    completed = backfill.completed_readings(backfill.timed_readings(t.readings), archived)
-    return checkpoint_stage(completed, f"{out_dir}/readings", partition_by=("year", "month"))
+    added = checkpoint_stage(backfill.from_source(backfill.missing_readings(stored, archived), "archive"), f"{out_dir}/added")
+    write_table(added, path, parts, mode="append")
+    return spark.read.schema(stored.schema).parquet(path).select(*backfill.COLUMNS)
