@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tollway.functions import parse_reading_time
 from tollway.operators import backfill, quality
-from tollway.operators.cleaning import clean_readings
+from tollway.operators.cleaning import clean_readings, clean_timed_readings
 from tollway.plans import classifier, ingest
 from tollway.sources.archives import newest_content
 from tollway.sources.sinks import write_table
@@ -114,3 +114,9 @@ def test_archives_are_compared_with_the_stored_copy(spark, small_dir, tmp_path,
     monkeypatch.setattr(backfill, "missing_readings", lambda stored, archived: compared.append(stored) or missing(stored, archived))
     ingest.backfill_readings(spark, small_dir, str(tmp_path / "out"))
     assert "rlike" not in _plan(compared[0]).lower()
+
+
+def test_parsed_times_are_not_parsed_again(readings):
+    cleaned = clean_timed_readings(backfill.timed_readings(readings))
+    assert sorted(cleaned.collect()) == sorted(clean_readings(readings).collect())
+    assert _plan(cleaned).count("explode(array(") == _plan(clean_readings(readings)).count("explode(array(")

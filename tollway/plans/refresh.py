@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tollway.operators import backfill
 from tollway.operators import ingest as ops
-from tollway.operators.cleaning import clean_readings
+from tollway.operators.cleaning import clean_readings, clean_timed_readings
 from tollway.operators.encoding import ordered_index, segment_dictionary
 from tollway.operators.features import FEATURE_COLUMNS, yearly_features
 from tollway.operators.lookup import join_lookup
@@ -54,8 +54,7 @@ def refresh_features(spark: SparkSession, added: DataFrame, day_types: DataFrame
 
     ``added`` has ``reading_time`` in place of the readings' ``time`` text, as ``missing_readings`` gives it.
     """
-    timed = added.withColumn("time", F.date_format("reading_time", "yyyy/MM/dd HH:mm:ss"))
-    new = checkpoint_stage(hourly_partials(clean_readings(timed)), f"{new_run_dir(spark, 'refresh')}/added")
+    new = checkpoint_stage(hourly_partials(clean_timed_readings(added)), f"{new_run_dir(spark, 'refresh')}/added")
     codes = extend_codes(spark, new.select("segment").distinct(), store)
     stored = spark.read.parquet(f"{store}/hourly").select(*new.columns)
     held = join_lookup(stored, new.select("date").distinct(), "date", how="left_semi").withColumn("added_rows", F.lit(0).cast("long"))
