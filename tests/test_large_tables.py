@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tollway.functions import parse_reading_time
+from tollway.model import speed_model
 from tollway.operators import backfill, quality
 from tollway.operators.cleaning import clean_readings, clean_timed_readings
 from tollway.plans import classifier, ingest
@@ -120,3 +121,7 @@ def test_parsed_times_are_not_parsed_again(readings):
     cleaned = clean_timed_readings(backfill.timed_readings(readings))
     assert sorted(cleaned.collect()) == sorted(clean_readings(readings).collect())
     assert _plan(cleaned).count("explode(array(") == _plan(clean_readings(readings)).count("explode(array(")
+
+
+def test_a_forest_keeps_the_nodes_that_rows_are_in(spark):
+    assert speed_model.pipeline(speed_model.FOREST).getStages()[1].getCacheNodeIds()
