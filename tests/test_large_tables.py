@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from tollway.functions import parse_reading_time
 from tollway.model import speed_model
-from tollway.operators import backfill, quality
+from tollway.operators import backfill, forecast, quality
 from tollway.operators.cleaning import clean_readings, clean_timed_readings
 from tollway.plans import classifier, ingest
 from tollway.sources.archives import newest_content
@@ -123,5 +123,14 @@ def test_parsed_times_are_not_parsed_again(readings):
     assert _plan(cleaned).count("explode(array(") == _plan(clean_readings(readings)).count("explode(array(")
 
 
+def test_hours_to_come_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "HOURS_PER_TASK", 2_000)
+    segments = spark.createDataFrame([("01F0005S-01F0017S", 0)], "segment string, climb int").coalesce(1)
+    days = spark.sql("SELECT explode(sequence(DATE'2021-01-01', DATE'2021-12-31')) AS date, 0 AS day_type")
+    hours = forecast.year_ahead(segments, days, 2021)
+    assert hours.rdd.getNumPartitions() == 5
+    assert hours.count() == 365 * 24
+
+
 def test_a_forest_keeps_the_nodes_that_rows_are_in(spark):
     assert speed_model.pipeline(speed_model.FOREST).getStages()[1].getCacheNodeIds()

@@ -11,6 +11,9 @@ from tollway.operators.holidays import EVE_ORDER
 from tollway.operators.lookup import bounded_broadcast
 from tollway.operators.training import LONG_HOLIDAY
 
+#: Hours to come that one task makes and scores.
+HOURS_PER_TASK = 50_000
+
 
 def every_hour() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(23)))
@@ -20,12 +23,14 @@ def year_ahead(segments: DataFrame, calendar: DataFrame, year: int) -> DataFrame
     """Each of ``segments`` (segment, climb) at each hour of each day of ``year``, without long holidays.
 
     A day that ``calendar`` gives two types comes once with each. Columns are those the
-    speed classifier reads, but for the segment code.
+    speed classifier reads, but for the segment code. A small table of segments has many hours to come,
+    so their days are dealt out over more tasks the more segments there are.
     """
     days = calendar.filter((F.year("date") == year) & (F.col("day_type") != LONG_HOLIDAY)).select("date", "day_type")
     span = F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
     dated = segments.select("segment", "climb", F.explode(span).alias("date")).join(bounded_broadcast(days), "date")
-    return dated.select(
+    dealt = dated.repartition(segments.count() * 366 * 24 // HOURS_PER_TASK + 1, "segment", "climb", "date")
+    return dealt.select(
         "segment",
         "climb",
         "date",
